@@ -216,7 +216,7 @@ def replace_customers(mart: DataFrame, changes: DataFrame, customers: DataFrame)
     gets an id above the mart's greatest; rows of other customers are untouched.
     """
     mart = mart.select(*schemas.MART_COLUMNS)
-    kept = mart.join(customers.select("customer_id").distinct(), "customer_id", "left_anti")
+    kept = mart.join(customers.select("customer_id").distinct(), "customer_id", "left_anti").select(*schemas.MART_COLUMNS)
     with_old = changes.select(*schemas.REPORT_COLUMNS).join(mart.select(*schemas.MART_KEY, "id"), schemas.MART_KEY, "left")
     reused = with_old.where(F.col("id").isNotNull())
     fresh = keys.assign_surrogate_keys(with_old.where(F.col("id").isNull()).drop("id"), mart, "id", schemas.MART_KEY)

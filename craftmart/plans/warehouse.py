@@ -299,8 +299,12 @@ def load_source(spark: SparkSession, source: tables.Warehouse, star: tables.Ware
     output already committed, so rerunning the same batch with the same run
     time completes a stopped load and otherwise changes nothing.
     """
-    sources = tables.read_sources(spark, source)
-    current = tables.read_star(spark, star)
+    return load_batch(spark, tables.read_sources(spark, source), tables.read_star(spark, star), out, run_ts)
+
+
+def load_batch(spark: SparkSession, sources: dict[str, DataFrame], current: dict[str, DataFrame],
+               out: tables.Warehouse, run_ts: dt.datetime) -> LoadResult:
+    """:func:`load_source` over extracts and a star given as DataFrames."""
     merged = merge_dimensions(spark, sources, current, out, run_ts)
     staged = staged_order_facts(sources["src_craft_orders"], sources["src_customers"], merged)
     tables.materialize(merge_order_facts(current["f_order"], staged, run_ts), out.path("f_order"))

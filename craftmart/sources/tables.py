@@ -76,6 +76,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def list_children(spark: SparkSession, location: str) -> list[str]:
+    """Names of the entries directly under ``location`` (empty if it does not exist)."""
+    path, fs = _hadoop_path(spark, location)
+    if not fs.exists(path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
 def materialize(df: DataFrame, location: str) -> DataFrame:
     """Write ``df`` as a new table at ``location`` and return the table as written.
 
