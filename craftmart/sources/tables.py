@@ -53,10 +53,12 @@ def read_sources(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
 
 def read_log(spark: SparkSession, location: str) -> DataFrame:
     """The load log; marks may be stored as dates or as timestamps."""
-    return spark.read.parquet(location).select(
-        F.col("id").cast("int").alias("id"),
-        F.col("load_dttm").cast("timestamp_ntz").alias("load_dttm"),
-    )
+    return read_log_frame(spark.read.parquet(location))
+
+
+def read_log_frame(log: DataFrame) -> DataFrame:
+    """A load log with its marks as timestamps."""
+    return log.select(F.col("id").cast("int").alias("id"), F.col("load_dttm").cast("timestamp_ntz").alias("load_dttm"))
 
 
 def _hadoop_path(spark: SparkSession, location: str):

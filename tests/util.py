@@ -30,3 +30,8 @@ def assert_same(df, con, sql):
     a, b = bag(got), bag(exp)
     assert a == b, (f"spark-only {list((a - b).items())[:3]}, sql-only {list((b - a).items())[:3]}, "
                     f"{len(got)} vs {len(exp)} rows")
+
+
+def rows_sorted(df):
+    """The rows of ``df`` as tuples, in an order that tolerates NULLs."""
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple(norm(x) for x in r).__repr__())
