@@ -261,8 +261,8 @@ def first_mart_build(spark: SparkSession, star_wh: tables.Warehouse, out: tables
     raw = report.report_raw(star).checkpoint(eager=True)
     check_widths(raw)
     mart = append_mart_rows(empty_mart, report.finalize_report(mart_valid(raw)))
-    written = tables.materialize(mart, out.path(MART_TABLE))
-    tables.materialize(report.finalize_report(mart_quarantine(raw)), out.path("quarantine"))
+    written, _ = tables.materialize_all([(mart, out.path(MART_TABLE)),
+                                         (report.finalize_report(mart_quarantine(raw)), out.path("quarantine"))])
     newest = _newest_stamp(raw).where(F.col("load_dttm").isNotNull())
     log = empty_log.unionByName(newest.select(F.lit(1).cast("int").alias("id"), "load_dttm"))
     tables.materialize(log, out.path("load_log"))
@@ -285,8 +285,8 @@ def refresh_mart(spark: SparkSession, star_wh: tables.Warehouse, mart_location:
     raw = report_for_customers(star, touched).checkpoint(eager=True)
     check_widths(raw)
     changes = report.finalize_report(mart_valid(raw))
-    written = tables.materialize(replace_customers(mart, changes, touched), out.path(MART_TABLE))
-    tables.materialize(report.finalize_report(mart_quarantine(raw)), out.path("quarantine"))
+    written, _ = tables.materialize_all([(replace_customers(mart, changes, touched), out.path(MART_TABLE)),
+                                         (report.finalize_report(mart_quarantine(raw)), out.path("quarantine"))])
     tables.materialize(advance_watermark(log, delta), out.path("load_log"))
     return written
 

@@ -211,10 +211,13 @@ def rejected_source_rows(src_customers: DataFrame, src_orders: DataFrame) -> Dat
     return c.unionByName(o).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def quarantine_rows(src_customers: DataFrame, src_orders: DataFrame) -> DataFrame:
-    """Rejected source rows with their reasons, as one table: extract, reason and the row as JSON."""
+def quarantine_rows(src_customers: DataFrame, src_orders: DataFrame, flags: DataFrame | None = None) -> DataFrame:
+    """Rejected source rows with their reasons, as one table: extract, reason and the row as JSON.
+
+    ``flags`` are the order rejection flags when already computed.
+    """
     cust = customer_rejections(src_customers)
-    orders = order_rejections(src_orders, src_customers)
+    orders = flags if flags is not None else order_rejections(src_orders, src_customers)
     c = cust.select(F.lit("customers").alias("source"),
                     F.explode(F.array(*[F.when(F.col(r), F.lit(r)) for r in ("null_key", "conflict")])).alias("reason"),
                     F.to_json(F.struct(*schemas.CUSTOMER_COLUMNS)).alias("row"))
@@ -225,9 +228,11 @@ def quarantine_rows(src_customers: DataFrame, src_orders: DataFrame) -> DataFram
     return c.unionByName(o).where(F.col("reason").isNotNull())
 
 
-def staged_order_facts(src_orders: DataFrame, src_customers: DataFrame, merged: dict[str, DataFrame]) -> DataFrame:
+def staged_order_facts(src_orders: DataFrame, src_customers: DataFrame, merged: dict[str, DataFrame],
+                       flags: DataFrame | None = None) -> DataFrame:
     """Distinct accepted source orders resolved against merged dimensions (six columns, NULL equal to NULL)."""
-    flags = order_rejections(src_orders, src_customers)
+    if flags is None:
+        flags = order_rejections(src_orders, src_customers)
     ok = flags.where(~F.greatest(*[F.col(r) for r in ORDER_REASONS]))
     status = source_customer_status(src_customers)
     cust_ids = _min_id_by_key(merged["d_customer"], schemas.CUSTOMER_KEY, "customer_id")
@@ -277,13 +282,24 @@ class LoadResult:
 
 def merge_dimensions(spark: SparkSession, sources: dict[str, DataFrame], star: dict[str, DataFrame],
                      out: tables.Warehouse, run_ts) -> dict[str, DataFrame]:
-    """Merge and write the three dimensions; returns them as written, plus rejected keys."""
-    merged: dict[str, DataFrame] = {}
-    rejected = []
-    for entity, (table, _, key, _, source_name) in DIMENSIONS.items():
-        nxt, rej = merge_dimension(entity, star[table], sources[source_name], run_ts)
-        merged[table] = tables.materialize(nxt, out.path(table))
-        rejected.append(rej.select(F.lit(entity).alias("entity"), "reason", F.to_json(F.struct(*key)).alias("natural_key")))
+    """Merge and write the three dimensions; returns them as written, plus rejected keys.
+
+    The three merges are independent, so they run concurrently.
+    """
+    def merge_one(entity: str):
+        table, _, key, _, source_name = DIMENSIONS[entity]
+        if tables.is_complete(spark, out.path(table)):
+            _, rej = staging.split_staged_keys(staged_dimension(entity, sources[source_name]), key)
+            written = spark.read.parquet(out.path(table))
+        else:
+            nxt, rej = merge_dimension(entity, star[table], sources[source_name], run_ts)
+            written = tables.materialize(nxt, out.path(table))
+        return table, written, rej.select(F.lit(entity).alias("entity"), "reason",
+                                          F.to_json(F.struct(*key)).alias("natural_key"))
+
+    results = tables.run_concurrently([lambda e=e: merge_one(e) for e in DIMENSIONS])
+    merged = {table: written for table, written, _ in results}
+    rejected = [rej for _, _, rej in results]
     keys = rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
     merged["rejected_keys"] = tables.materialize(keys, out.path("rejected_keys"))
     return merged
@@ -304,12 +320,22 @@ def load_source(spark: SparkSession, source: tables.Warehouse, star: tables.Ware
 
 def load_batch(spark: SparkSession, sources: dict[str, DataFrame], current: dict[str, DataFrame],
                out: tables.Warehouse, run_ts: dt.datetime) -> LoadResult:
-    """:func:`load_source` over extracts and a star given as DataFrames."""
+    """:func:`load_source` over extracts and a star given as DataFrames.
+
+    The per-order rejection flags feed both the staged facts and the quarantine,
+    and the staged facts feed both sides of the fact merge, so each is
+    checkpointed once to the shared checkpoint folder instead of recomputed.
+    """
+    result = LoadResult(out, out.path("rejected_keys"), out.path("quarantine"))
     merged = merge_dimensions(spark, sources, current, out, run_ts)
-    staged = staged_order_facts(sources["src_craft_orders"], sources["src_customers"], merged)
-    tables.materialize(merge_order_facts(current["f_order"], staged, run_ts), out.path("f_order"))
-    tables.materialize(quarantine_rows(sources["src_customers"], sources["src_craft_orders"]), out.path("quarantine"))
-    return LoadResult(out, out.path("rejected_keys"), out.path("quarantine"))
+    if tables.is_complete(spark, out.path("f_order")) and tables.is_complete(spark, out.path("quarantine")):
+        return result
+    orders, customers = sources["src_craft_orders"], sources["src_customers"]
+    flags = order_rejections(orders, customers).checkpoint(eager=True)
+    staged = staged_order_facts(orders, customers, merged, flags).checkpoint(eager=True)
+    tables.materialize_all([(merge_order_facts(current["f_order"], staged, run_ts), out.path("f_order")),
+                            (quarantine_rows(customers, orders, flags), out.path("quarantine"))])
+    return result
 
 
 def load_preview(sources: dict[str, DataFrame], star: dict[str, DataFrame]) -> DataFrame:

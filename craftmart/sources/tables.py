@@ -10,6 +10,8 @@ which makes a rerun after a crash pick up where it stopped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +101,25 @@ def materialize(df: DataFrame, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def run_concurrently(steps: Sequence[Callable[[], object]]) -> list:
+    """Run independent steps at once, each submitting its own Spark jobs.
+
+    Spark schedules jobs from several threads side by side, so small
+    independent jobs share the executors instead of queueing.  Results come
+    back in order; the first failure is raised.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
+def materialize_all(pairs: Sequence[tuple[DataFrame, str]]) -> list[DataFrame]:
+    """:func:`materialize` several independent tables concurrently."""
+    return run_concurrently([lambda df=df, loc=loc: materialize(df, loc) for df, loc in pairs])
+
+
 def append_rows(df: DataFrame, location: str, rename: dict[str, str] | None = None) -> None:
     """``INSERT ... SELECT``: add rows to an append-only table, renaming columns first."""
     for old, new in (rename or {}).items():
