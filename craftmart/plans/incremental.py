@@ -109,7 +109,7 @@ def advance_watermark(log: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def advance_watermark_daily(log: DataFrame, delta: DataFrame, now: dt.datetime) -> DataFrame:
-    """The original scripts' rule: the date of the newest dimension stamp in the
+    """The date-granular mark: the date of the newest dimension stamp in the
     delta, each missing kind replaced by the current time; fact stamps ignored."""
     t = C.stamp_literal(now)
     stamps = delta.agg(*[F.coalesce(F.max(c), t).alias(c)
@@ -281,7 +281,7 @@ def refresh_mart(spark: SparkSession, star_wh: tables.Warehouse, mart_location:
     mark = mark_value(log)
     delta = tables.materialize(delta_lines(star, mark), out.path("delta"))
     mart = spark.read.parquet(mart_location)
-    touched = touched_customers(delta).checkpoint(eager=True)
+    touched = touched_customers(delta)
     raw = report_for_customers(star, touched).checkpoint(eager=True)
     check_widths(raw)
     changes = report.finalize_report(mart_valid(raw))

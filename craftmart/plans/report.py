@@ -194,15 +194,15 @@ def customer_report_one_row(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def customer_report_literal(star: dict[str, DataFrame]) -> DataFrame:
-    """The report rows the original scripts keep, made deterministic.
-
-    The scripts cross every customer's months with its category and craftsman
-    counts, number those rows by descending craftsman count, keep row 1, and
-    keep it only if its category ranks first.  So at most one month survives
-    per customer, and a customer whose first row carries a losing category
-    disappears.  Ties are broken here by ascending craftsman id, then period,
-    then category (NULLs first).  Row 1 of that order is found with aggregates,
-    without forming the cross product.
+    """The compatibility report: at most one row per customer, chosen by a joint ranking.
+
+    Every customer's months are crossed with its category and craftsman
+    counts, the combinations are numbered by descending craftsman count, row 1
+    is kept, and it survives only if its category ranks first.  So at most one
+    month appears per customer, and a customer whose first row carries a losing
+    category has no row.  Ties are broken by ascending craftsman id, then
+    period, then category (NULLs first).  Row 1 of that order is found with
+    aggregates, without forming the cross product.
     """
     lines = measure_lines(star)
     lines = _with_customer_exists(lines, star)

@@ -265,3 +265,31 @@ SELECT (SELECT COALESCE(MAX(order_id), 0) FROM f_order) + row_number() OVER (ORD
        """ + RUN_TS + """ AS load_dttm
 FROM winners w
 WHERE NOT EXISTS (SELECT 1 FROM f_order f WHERE """ + " AND ".join(f"w.{c} IS NOT DISTINCT FROM f.{c}" for c in _FOUR) + ")"
+
+
+def _preview_dimension(entity: str) -> str:
+    table, _, key, attrs, _ = DIMENSIONS[entity]
+    same = " AND ".join(f"d.{c} IS NOT DISTINCT FROM o.{c}" for c in attrs)
+    k = ", ".join(f"o.{c}" for c in key)
+    return f"""
+SELECT '{entity}' AS entity,
+       CASE WHEN COUNT(d.{key[0]}) = 0 THEN 'insert' WHEN bool_and({same}) THEN 'restamp' ELSE 'update' END AS action
+FROM {entity}_ok o LEFT JOIN {table} d ON {_eq('d', 'o', key)}
+GROUP BY {k}
+UNION ALL
+SELECT '{entity}', 'reject' FROM {entity}_variants WHERE {" OR ".join(f"{c} IS NULL" for c in key)} OR n > 1"""
+
+
+# What a load would do, per entity and action, without writing.
+LOAD_PREVIEW_SQL = "WITH " + STAGED_FACTS_CTES + """,
+actions AS (""" + "\nUNION ALL".join(_preview_dimension(e) for e in DIMENSIONS) + """
+  UNION ALL
+  SELECT 'fact', CASE WHEN EXISTS (SELECT 1 FROM f_order f WHERE """ + " AND ".join(
+    f"s.{c} IS NOT DISTINCT FROM f.{c}" for c in FACT_KEY) + """) THEN 'restamp' ELSE 'insert' END
+  FROM staged s
+  UNION ALL
+  SELECT 'fact', 'reject' FROM order_flags
+  WHERE unknown_customer OR customer_rejected OR ambiguous_customer OR null_key OR craftsman_conflict
+     OR product_conflict
+)
+SELECT entity, action, COUNT(*) AS n FROM actions GROUP BY entity, action"""

@@ -54,7 +54,8 @@ def run_monthly_spend(spark: SparkSession, facts_location: str, star_wh: tables.
     ``out`` holds the stream's checkpoint and its update table; calling again
     with the same ``out`` resumes where the last run stopped.
     """
-    star = tables.read_star(spark, star_wh)
+    star = {name: tables.scan_table(spark, star_wh.path(name), schemas.STAR_SCHEMAS[name])
+            for name in ("d_customer", "d_craftsman", "d_product")}
     facts = (spark.readStream.schema(schemas.F_ORDER)
              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(facts_location))
     updates_location = out.path("spend_updates")

@@ -48,6 +48,7 @@ CASES = [
     (jobs.conflicting_natural_keys, warehouse_sql.CONFLICTING_NATURAL_KEYS_SQL),
     (jobs.join_source_customers, warehouse_sql.JOIN_SOURCE_CUSTOMERS_SQL),
     (jobs.rejected_source_rows, warehouse_sql.REJECTED_SOURCE_ROWS_SQL),
+    (jobs.load_preview, warehouse_sql.LOAD_PREVIEW_SQL),
     (jobs.upsert_customers, warehouse_sql.UPSERT_CUSTOMERS_SQL),
     (jobs.upsert_craftsmen, warehouse_sql.UPSERT_CRAFTSMEN_SQL),
     (jobs.upsert_products, warehouse_sql.UPSERT_PRODUCTS_SQL),
