@@ -6,9 +6,13 @@ them.  The report is written once, as a function of the relation holding the
 order lines, so the same text also states the refresh queries.
 """
 
-# Order lines: facts whose three dimension rows exist, with days, period and stamps.
-ORDER_LINES_CTE = """
-lines AS (
+
+
+def order_lines_cte(name: str = "lines", fact: str = "f_order", customer: str = "d_customer",
+                    craftsman: str = "d_craftsman", product: str = "d_product") -> str:
+    """Order lines: facts whose three dimension rows exist, with days, period and stamps."""
+    return f"""
+{name} AS (
   SELECT f.order_id, f.customer_id, c.customer_name, c.customer_address, c.customer_birthday,
          c.customer_email, f.craftsman_id, f.product_id, p.product_price, p.product_type,
          f.order_created_date, f.order_completion_date, f.order_status,
@@ -16,12 +20,15 @@ lines AS (
          strftime(f.order_created_date, '%Y-%m') AS report_period,
          f.load_dttm AS order_load_dttm, c.load_dttm AS customer_load_dttm,
          k.load_dttm AS craftsman_load_dttm, p.load_dttm AS products_load_dttm
-  FROM f_order f
-  JOIN d_customer c ON f.customer_id = c.customer_id
-  JOIN d_craftsman k ON f.craftsman_id = k.craftsman_id
-  JOIN d_product p ON f.product_id = p.product_id
+  FROM {fact} f
+  JOIN {customer} c ON f.customer_id = c.customer_id
+  JOIN {craftsman} k ON f.craftsman_id = k.craftsman_id
+  JOIN {product} p ON f.product_id = p.product_id
 )"""
 
+
+ORDER_LINES_CTE = order_lines_cte()
+
 REPORT_COLUMNS_SQL = """customer_id, customer_name, customer_address, customer_birthday, customer_email,
 customer_money, platform_money, count_order, avg_price_order, median_time_order_completed,
 top_product_category, top_craftsman_id, count_order_created, count_order_in_progress,

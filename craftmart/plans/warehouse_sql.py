@@ -293,3 +293,7 @@ actions AS (""" + "\nUNION ALL".join(_preview_dimension(e) for e in DIMENSIONS)
      OR product_conflict
 )
 SELECT entity, action, COUNT(*) AS n FROM actions GROUP BY entity, action"""
+
+# Loading the same batch again one day later: the same facts and ids, and every fact the batch
+# resolves to carries the second run time.
+REPLAY_LOAD_SQL = LOAD_SOURCE_SQL.replace(RUN_TS, "TIMESTAMP '2024-07-02 03:00:00'")

@@ -58,6 +58,7 @@ CASES = [
     (jobs.merge_order_facts, warehouse_sql.MERGE_ORDER_FACTS_SQL),
     (jobs.merge_order_facts_four_key, warehouse_sql.MERGE_ORDER_FACTS_FOUR_KEY_SQL),
     (jobs.load_source, warehouse_sql.LOAD_SOURCE_SQL),
+    (jobs.replay_load, warehouse_sql.REPLAY_LOAD_SQL),
 ]
 
 
