@@ -255,11 +255,11 @@ def first_mart_build(spark: SparkSession, star_wh: tables.Warehouse, out: tables
     too wide for its declared decimal.
     """
     star = tables.read_star(spark, star_wh)
+    raw = report.report_raw(star).checkpoint(eager=True)
+    check_widths(raw)
     init = tables.init_mart(spark, out.sub("init").root)
     empty_mart = spark.read.parquet(init.path(MART_TABLE))
     empty_log = tables.read_log(spark, init.path("load_log"))
-    raw = report.report_raw(star).checkpoint(eager=True)
-    check_widths(raw)
     mart = append_mart_rows(empty_mart, report.finalize_report(mart_valid(raw)))
     written, _ = tables.materialize_all([(mart, out.path(MART_TABLE)),
                                          (report.finalize_report(mart_quarantine(raw)), out.path("quarantine"))])

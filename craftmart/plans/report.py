@@ -5,8 +5,11 @@ fact table is joined to the product dimension (for price and type) and
 semi-joined to the craftsman dimension, then every per-customer-month
 measure is one ``groupBy(customer_id, report_period)`` whose aggregates all
 combine partially on the map side (sums, counts, ``median`` and
-``mode``).  A customer with a third of all orders therefore becomes a few
-partial rows per map task, not one giant task.  Customer attributes are
+``mode``, whose buffers hold at most the distinct days or categories of a
+group).  A customer with a third of all orders therefore becomes a few
+partial rows per map task, not one giant task.  The favourite craftsman is
+counted per (customer, craftsman) before the pick, since a customer can use
+arbitrarily many craftsmen.  Customer attributes are
 joined afterwards to the aggregated rows, which also drops facts whose
 customer is missing; the join order leaves the choice between broadcast and
 sort-merge to adaptive execution, which sees real sizes.
@@ -107,8 +110,15 @@ def monthly_measures(lines: DataFrame) -> DataFrame:
 
 
 def favourite_craftsmen(lines: DataFrame) -> DataFrame:
-    """Each customer's most used craftsman over all months, ties to the lowest id."""
-    return lines.groupBy("customer_id").agg(F.mode("craftsman_id", True).alias("top_craftsman_id"))
+    """Each customer's most used craftsman over all months, ties to the lowest id.
+
+    Counted per (customer, craftsman) first, so a customer with very many
+    craftsmen is spread over many tasks; the pick is then a minimum that
+    combines partially, holding one row per customer and task.
+    """
+    freq = ranking.frequency(lines, ["customer_id"], "craftsman_id")
+    top = ranking.top_per_group(freq, ["customer_id"], "craftsman_id")
+    return top.select("customer_id", F.col("craftsman_id").alias("top_craftsman_id"))
 
 
 RAW_COLUMNS = [

@@ -103,3 +103,17 @@ def test_incremental_equals_rebuild_on_sample_warehouse(spark, data_dir, scratch
     rebuilt = incremental.first_mart_build(spark, tables.Warehouse(root), tables.Warehouse(f"{scratch}/rebuild"))
     assert _without_id(refreshed) == _without_id(rebuilt)
     assert incremental.mart_drift(refreshed, rebuilt).count() == 0
+
+
+def test_first_build_fails_before_writing_when_a_value_is_too_wide(spark, scratch):
+    from decimal import Decimal
+
+    import pytest
+    frames = star_frames(spark, T1)
+    frames["d_product"] = frames["d_product"].withColumn(
+        "product_price", F.lit(Decimal("999999999.99")).cast("decimal(15,2)"))
+    star = write_star(spark, f"{scratch}/wide", frames)
+    out = tables.Warehouse(f"{scratch}/wide-out")
+    with pytest.raises(ValueError, match="platform_money"):
+        incremental.first_mart_build(spark, star, out)
+    assert not tables.exists(spark, out.root)
