@@ -144,18 +144,48 @@ def flag_existing(delta: DataFrame, mart: DataFrame) -> DataFrame:
             .select("order_id", "customer_id", F.coalesce("in_mart", F.lit(False)).alias("in_mart")))
 
 
-def restrict_to_keys(star: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
+# Up to this many touched customer ids are broadcast to filter the facts map-side
+# (8-byte keys: a hashed relation of roughly 100 MB at the limit).
+BROADCAST_KEY_LIMIT = 5_000_000
+
+
+def _broadcast_keys(customers: DataFrame, limit: int) -> DataFrame | None:
+    """The distinct customer ids, marked for broadcast when their count is within ``limit``.
+
+    Returns None beyond the limit.  The count is one small job over already
+    distinct keys.
+    """
+    ids = customers.select("customer_id").distinct().checkpoint(eager=True)
+    return F.broadcast(ids) if ids.count() <= limit else None
+
+
+def restrict_to_keys(star: dict[str, DataFrame], customers: DataFrame,
+                     broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Every line of the given customers, of any period and stamp, each once."""
-    lines = report.measure_lines(star, customers=customers)
+    keys = _broadcast_keys(customers, broadcast_limit)
+    if keys is None:
+        lines = report.measure_lines(star).join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    else:
+        lines = report.measure_lines(star, customers=keys)
     return lines.join(star["d_customer"].select("customer_id"), "customer_id", "left_semi") \
         .select("order_id", "customer_id", "report_period")
 
 
-def report_for_customers(star: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
-    """The unrounded report of some customers over their full history."""
-    ids = customers.select("customer_id").distinct()
-    lines = report.measure_lines(star, customers=ids)
-    attrs = report.customer_attributes(star).join(ids, "customer_id", "left_semi")
+def report_for_customers(star: dict[str, DataFrame], customers: DataFrame,
+                         broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """The unrounded report of some customers over their full history.
+
+    A touched set of checked, bounded size is broadcast and filters the facts
+    before any join or shuffle.  A larger set is not broadcast: the report is
+    then aggregated over the whole star, whose partial aggregation is
+    skew-safe, and filtered afterwards.  Filtering through a shuffled semi
+    join would hand each customer's full history to one task.
+    """
+    keys = _broadcast_keys(customers, broadcast_limit)
+    if keys is None:
+        return report.report_raw(star).join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    lines = report.measure_lines(star, customers=keys)
+    attrs = report.customer_attributes(star).join(keys, "customer_id", "left_semi")
     return report.report_raw(star, lines=lines, customers=attrs)
 
 

@@ -35,7 +35,7 @@ def _facts(star: dict[str, DataFrame], customers: DataFrame | None = None) -> Da
         F.col("load_dttm").alias("order_load_dttm"),
     )
     if customers is not None:
-        fact = fact.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+        fact = fact.join(customers, "customer_id", "left_semi")
     return fact
 
 
@@ -44,8 +44,8 @@ def measure_lines(star: dict[str, DataFrame], customers: DataFrame | None = None
     """Order lines without customer attributes: facts with product price and type,
     restricted to facts whose craftsman exists, plus days, period and stamps.
 
-    ``customers`` optionally limits the facts to some customer ids (a semi join,
-    applied before any other join).  ``created_from``/``created_until`` bound the
+    ``customers`` optionally limits the facts to some distinct customer ids (a
+    semi join, applied before any other join).  ``created_from``/``created_until`` bound the
     creation date so that a one-month report reads only that month's facts.
     """
     fact = _facts(star, customers)

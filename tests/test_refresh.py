@@ -117,3 +117,13 @@ def test_first_build_fails_before_writing_when_a_value_is_too_wide(spark, scratc
     with pytest.raises(ValueError, match="platform_money"):
         incremental.first_mart_build(spark, star, out)
     assert not tables.exists(spark, out.root)
+
+
+def test_large_touched_sets_take_the_full_aggregation_path(spark):
+    star = star_frames(spark, T2)
+    touched = spark.createDataFrame([(1,), (3,)], "customer_id long")
+    small = incremental.report_for_customers(star, touched)
+    large = incremental.report_for_customers(star, touched, broadcast_limit=1)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert rows_sorted(small) == rows_sorted(large)
+    assert {r["customer_id"] for r in large.collect()} == {1, 3}
