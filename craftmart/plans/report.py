@@ -215,7 +215,6 @@ def customer_report_literal(star: dict[str, DataFrame]) -> DataFrame:
     aggregates, without forming the cross product.
     """
     lines = measure_lines(star)
-    lines = _with_customer_exists(lines, star)
     cat = ranking.frequency(lines, ["customer_id"], "product_type", "n_type")
     craft = ranking.frequency(lines, ["customer_id"], "craftsman_id", "n_craft")
     first_craft = (craft.groupBy("customer_id")
@@ -240,11 +239,11 @@ def customer_report_literal(star: dict[str, DataFrame]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Parts of the report, each over all lines of the star.
-
-
-def _lines_known_customers(star: dict[str, DataFrame]) -> DataFrame:
-    return _with_customer_exists(measure_lines(star), star)
+# Parts of the report, each over all lines of the star.  Facts of unknown
+# customers are dropped after a map-side-combined aggregation, never by a
+# semi join ahead of a per-customer aggregation: a shuffled semi join would
+# leave the lines partitioned by customer and put a heavy customer's lines in
+# one task.
 
 
 def monthly_spend(star: dict[str, DataFrame]) -> DataFrame:
@@ -302,7 +301,7 @@ def top_category_per_month(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def top_category_per_customer(star: dict[str, DataFrame]) -> DataFrame:
-    freq = ranking.frequency(_lines_known_customers(star), ["customer_id"], "product_type")
+    freq = _with_customer_exists(ranking.frequency(measure_lines(star), ["customer_id"], "product_type"), star)
     top = ranking.top_per_group(freq, ["customer_id"], "product_type")
     return top.select("customer_id", F.col("product_type").alias("top_product_category"), "n_orders")
 
@@ -323,9 +322,10 @@ def number_craftsmen(star: dict[str, DataFrame]) -> DataFrame:
 
 def reconcile_report_totals(star: dict[str, DataFrame]) -> DataFrame:
     """Spend and order counts per month, from the lines and from the report."""
-    lines = (_lines_known_customers(star).groupBy("report_period")
-             .agg(F.sum("product_price").cast("decimal(25,2)").alias("lines_money"),
-                  F.count(F.lit(1)).alias("lines_count")))
+    per_customer = _with_customer_exists(
+        measure_lines(star).groupBy(*KEY).agg(F.sum("product_price").alias("m"), F.count(F.lit(1)).alias("n")), star)
+    lines = (per_customer.groupBy("report_period")
+             .agg(F.sum("m").cast("decimal(25,2)").alias("lines_money"), F.sum("n").alias("lines_count")))
     rep = (customer_report(star).groupBy("report_period")
            .agg(F.sum("customer_money").cast("decimal(25,2)").alias("report_money"),
                 F.sum("count_order").alias("report_count"),
@@ -344,6 +344,6 @@ def approx_distinct_customers_per_month(star: dict[str, DataFrame], lg_config_k:
     The sketch keeps exact coupon lists while a period has few customers, so small
     counts come out exact; sketches merge on the map side.
     """
-    m = _lines_known_customers(star).groupBy("report_period").agg(
+    pairs = _with_customer_exists(measure_lines(star).select(*KEY).distinct(), star)
+    return pairs.groupBy("report_period").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("approx_customers"))
-    return m
