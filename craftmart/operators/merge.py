@@ -48,9 +48,13 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], update_cols
             out_cols.append(F.col(f"t.{name}").alias(name))
     updated = joined.select(*out_cols)
 
-    probe = target.select(*key).alias("p")
+    # Keys that matched, taken from the same join: the target is never shuffled
+    # just to find which source rows are new (the source side is usually small
+    # enough for adaptive execution to broadcast).
+    matched = (joined.where(F.col("s._matched"))
+               .select(*[F.col(f"s.{k}").alias(k) for k in key]).distinct().alias("m"))
     fresh = (source.select(*key, *update_cols).alias("n")
-             .join(probe, _match("n", "p", key, null_safe), "left_anti")
+             .join(matched, _match("n", "m", key, True), "left_anti")
              .select(*[F.col(f"n.{c}").alias(c) for c in [*key, *update_cols]]))
     if stamp is not None:
         fresh = fresh.withColumn(stamp_col, stamp)
