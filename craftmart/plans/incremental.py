@@ -152,10 +152,10 @@ BROADCAST_KEY_LIMIT = 5_000_000
 def _broadcast_keys(customers: DataFrame, limit: int) -> DataFrame | None:
     """The distinct customer ids, marked for broadcast when their count is within ``limit``.
 
-    Returns None beyond the limit.  The count is one small job over already
-    distinct keys.
+    Returns None beyond the limit.  The count is one small job; the keys come
+    from a written table (the delta), so recomputing them is cheap.
     """
-    ids = customers.select("customer_id").distinct().checkpoint(eager=True)
+    ids = customers.select("customer_id").distinct()
     return F.broadcast(ids) if ids.count() <= limit else None
 
 
