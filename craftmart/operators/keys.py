@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from craftmart.sources import tables
+
 
 def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
@@ -33,7 +35,7 @@ def dense_rank_ids(rows: DataFrame, id_col: str, order_by: Sequence[str | Column
     ``start`` is usually the greatest existing id.
     """
     order = _order_columns(order_by)
-    laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    laid_out = tables.reliable_checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order))
     placed = (laid_out.withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -285,7 +285,7 @@ def first_mart_build(spark: SparkSession, star_wh: tables.Warehouse, out: tables
     too wide for its declared decimal.
     """
     star = tables.read_star(spark, star_wh)
-    raw = report.report_raw(star).checkpoint(eager=True)
+    raw = tables.reliable_checkpoint(report.report_raw(star))
     check_widths(raw)
     init = tables.init_mart(spark, out.sub("init").root)
     empty_mart = spark.read.parquet(init.path(MART_TABLE))
@@ -312,7 +312,7 @@ def refresh_mart(spark: SparkSession, star_wh: tables.Warehouse, mart_location:
     delta = tables.materialize(delta_lines(star, mark), out.path("delta"))
     mart = spark.read.parquet(mart_location)
     touched = touched_customers(delta)
-    raw = report_for_customers(star, touched).checkpoint(eager=True)
+    raw = tables.reliable_checkpoint(report_for_customers(star, touched))
     check_widths(raw)
     changes = report.finalize_report(mart_valid(raw))
     written, _ = tables.materialize_all([(replace_customers(mart, changes, touched), out.path(MART_TABLE)),

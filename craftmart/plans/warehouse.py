@@ -331,8 +331,8 @@ def load_batch(spark: SparkSession, sources: dict[str, DataFrame], current: dict
     if tables.is_complete(spark, out.path("f_order")) and tables.is_complete(spark, out.path("quarantine")):
         return result
     orders, customers = sources["src_craft_orders"], sources["src_customers"]
-    flags = order_rejections(orders, customers).checkpoint(eager=True)
-    staged = staged_order_facts(orders, customers, merged, flags).checkpoint(eager=True)
+    flags = tables.reliable_checkpoint(order_rejections(orders, customers))
+    staged = tables.reliable_checkpoint(staged_order_facts(orders, customers, merged, flags))
     tables.materialize_all([(merge_order_facts(current["f_order"], staged, run_ts), out.path("f_order")),
                             (quarantine_rows(customers, orders, flags), out.path("quarantine"))])
     return result

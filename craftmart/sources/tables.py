@@ -135,6 +135,19 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` eagerly into the shared checkpoint folder and cut its lineage.
+
+    The context's checkpoint folder is taken from the session's
+    ``spark.checkpoint.dir`` when the context has none yet, so a setting made
+    after start-up still applies.  Reliable checkpoints survive lost executors.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(scratch_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_run_location(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the shared scratch root for one run's outputs."""
     return f"{scratch_root(spark)}/craftmart/{label}-{uuid.uuid4().hex}"
