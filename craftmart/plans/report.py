@@ -129,16 +129,28 @@ RAW_COLUMNS = [
 ]
 
 
+def favourite_categories(lines: DataFrame) -> DataFrame:
+    """Each customer's most frequent non-NULL product type over all months, ties to the lowest."""
+    freq = ranking.frequency(lines, ["customer_id"], "product_type")
+    top = ranking.top_per_group(freq, ["customer_id"], "product_type")
+    return top.select("customer_id", F.col("product_type").alias("top_product_category"))
+
+
 def report_raw(star: dict[str, DataFrame], lines: DataFrame | None = None,
-               customers: DataFrame | None = None, period: str | None = None) -> DataFrame:
+               customers: DataFrame | None = None, period: str | None = None,
+               category_scope: str = "period", fee_rate: Decimal = C.PLATFORM_FEE_RATE) -> DataFrame:
     """The report before rounding, one row per customer and month.
 
     ``lines`` defaults to all :func:`measure_lines` of the star; ``customers``
     defaults to the customer dimension (its attributes are copied to each row,
     and facts of unknown customers drop out here).  With ``period`` only that
     month's measures are computed, while the favourite craftsman still spans
-    every month.
+    every month.  ``category_scope`` is ``"period"`` (favourite category of
+    each month) or ``"customer"`` (over all the customer's months);
+    ``fee_rate`` is the platform's share of spend.
     """
+    if category_scope not in ("period", "customer"):
+        raise ValueError(f"category_scope must be 'period' or 'customer', not {category_scope!r}")
     if lines is None:
         lines = measure_lines(star)
     if customers is None:
@@ -150,9 +162,11 @@ def report_raw(star: dict[str, DataFrame], lines: DataFrame | None = None,
         month_lines = lines.where((F.col("order_created_date") >= F.lit(start))
                                   & (F.col("order_created_date") < F.lit(end)))
     measures = monthly_measures(month_lines)
+    if category_scope == "customer":
+        measures = measures.drop("top_product_category").join(favourite_categories(lines), "customer_id", "left")
     raw = (measures.join(favourite_craftsmen(lines), "customer_id")
            .join(customers, "customer_id")
-           .withColumn("platform_raw", C.platform_fee(F.col("money")))
+           .withColumn("platform_raw", C.platform_fee(F.col("money"), fee_rate))
            .withColumn("avg_raw", F.try_divide(F.col("money"), F.col("n_priced"))))
     if period is not None:
         raw = raw.where(F.col("report_period") == period)
@@ -179,9 +193,10 @@ def finalize_report(raw: DataFrame) -> DataFrame:
                         for name, dtype in schemas.REPORT_FIELDS])
 
 
-def customer_report(star: dict[str, DataFrame], period: str | None = None) -> DataFrame:
+def customer_report(star: dict[str, DataFrame], period: str | None = None, category_scope: str = "period",
+                    fee_rate: Decimal = C.PLATFORM_FEE_RATE) -> DataFrame:
     """The monthly customer report: 18 columns per customer and month."""
-    return finalize_report(report_raw(star, period=period))
+    return finalize_report(report_raw(star, period=period, category_scope=category_scope, fee_rate=fee_rate))
 
 
 def order_report(report: DataFrame) -> DataFrame:
@@ -192,15 +207,12 @@ def order_report(report: DataFrame) -> DataFrame:
 def customer_report_one_row(star: dict[str, DataFrame]) -> DataFrame:
     """One row per customer: its latest month's report row, with the favourite
     category taken over all months.  A NULL period sorts below every other."""
-    report = customer_report(star)
+    report = customer_report(star, category_scope="customer")
     latest = (report.groupBy("customer_id")
               .agg(F.max_by(F.struct(*[c for c in schemas.REPORT_COLUMNS if c != "customer_id"]),
                             F.coalesce(F.col("report_period"), F.lit(""))).alias("r"))
               .select("customer_id", "r.*"))
-    overall = top_category_per_customer(star).select("customer_id", F.col("top_product_category").alias("_top"))
-    return (latest.join(overall, "customer_id")
-            .withColumn("top_product_category", F.col("_top"))
-            .select(*schemas.REPORT_COLUMNS))
+    return latest.select(*schemas.REPORT_COLUMNS)
 
 
 def customer_report_literal(star: dict[str, DataFrame]) -> DataFrame:

@@ -71,3 +71,21 @@ def test_median_interpolates(spark):
             "f_order": spark.createDataFrame(facts, schemas.F_ORDER)}
     row = report.customer_report(star).first()
     assert str(row["median_time_order_completed"]) == "3.0"
+
+
+def test_category_scope_customer_uses_all_months(spark):
+    rows = report.customer_report(star_frames(spark, T2), category_scope="customer").collect()
+    assert {(r["customer_id"], r["top_product_category"]) for r in rows} == {
+        (1, "textile"), (2, "ceramics"), (3, "ceramics")}
+
+
+def test_fee_rate_is_a_parameter(spark):
+    from decimal import Decimal
+    row = report.customer_report(star_frames(spark, T1), fee_rate=Decimal("0.2")).where(
+        "customer_id = 1 AND report_period = '2024-01'").first()
+    assert str(row["platform_money"]) == "4.01"
+
+
+def test_unknown_category_scope_is_rejected(spark):
+    with pytest.raises(ValueError):
+        report.customer_report(star_frames(spark, T1), category_scope="year")
