@@ -310,15 +310,16 @@ def refresh_mart(spark: SparkSession, star_wh: tables.Warehouse, mart_location:
     log = tables.read_log(spark, log_location)
     mark = mark_value(log)
     delta = tables.materialize(delta_lines(star, mark), out.path("delta"))
-    mart = spark.read.parquet(mart_location)
-    touched = touched_customers(delta)
-    raw = tables.reliable_checkpoint(report_for_customers(star, touched))
-    check_widths(raw)
-    changes = report.finalize_report(mart_valid(raw))
-    written, _ = tables.materialize_all([(replace_customers(mart, changes, touched), out.path(MART_TABLE)),
-                                         (report.finalize_report(mart_quarantine(raw)), out.path("quarantine"))])
+    if not (tables.is_complete(spark, out.path(MART_TABLE)) and tables.is_complete(spark, out.path("quarantine"))):
+        mart = spark.read.parquet(mart_location)
+        touched = touched_customers(delta)
+        raw = tables.reliable_checkpoint(report_for_customers(star, touched))
+        check_widths(raw)
+        changes = report.finalize_report(mart_valid(raw))
+        tables.materialize_all([(replace_customers(mart, changes, touched), out.path(MART_TABLE)),
+                                (report.finalize_report(mart_quarantine(raw)), out.path("quarantine"))])
     tables.materialize(advance_watermark(log, delta), out.path("load_log"))
-    return written
+    return spark.read.parquet(out.path(MART_TABLE))
 
 
 def load_and_refresh(spark: SparkSession, source: tables.Warehouse, star_wh: tables.Warehouse,
