@@ -56,3 +56,19 @@ def test_report_does_not_depend_on_partitioning(spark, partitions):
         assert rows_sorted(report.customer_report(shuffled)) == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    import datetime as dt
+
+    from craftmart.plans import incremental
+    star = star_frames(spark, T2)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    expected = rows_sorted(report.customer_report(star))
+    expected_delta = incremental.delta_lines(star, dt.datetime(2024, 3, 2)).count()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert rows_sorted(report.customer_report(star)) == expected
+        assert incremental.delta_lines(star, dt.datetime(2024, 3, 2)).count() == expected_delta
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
