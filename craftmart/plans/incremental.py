@@ -102,12 +102,16 @@ def advance_watermark(log: DataFrame, delta: DataFrame) -> DataFrame:
     """
     stamps = max_load_stamps(delta)
     newest = stamps.select(C.latest_stamp(*[F.col(c) for c in stamps.columns]).alias("load_dttm"))
-    next_id = log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last"))
-    row = (newest.crossJoin(next_id).where(F.col("load_dttm").isNotNull())
-           .select((F.col("last") + 1).cast("int").alias("id"), "load_dttm"))
+    row = (newest.where(F.col("load_dttm").isNotNull())
+           .select((_last_log_id(log) + 1).cast("int").alias("id"), "load_dttm"))
     return log.select("id", F.col("load_dttm").cast("timestamp_ntz")).unionByName(row)
 
 
+def _last_log_id(log: DataFrame):
+    """The greatest logged id (0 for an empty log), as a scalar subquery column."""
+    return log.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+
+
 def advance_watermark_daily(log: DataFrame, delta: DataFrame, now: dt.datetime) -> DataFrame:
     """The date-granular mark: the date of the newest dimension stamp in the
     delta, each missing kind replaced by the current time; fact stamps ignored."""
@@ -115,8 +119,7 @@ def advance_watermark_daily(log: DataFrame, delta: DataFrame, now: dt.datetime)
     stamps = delta.agg(*[F.coalesce(F.max(c), t).alias(c)
                          for c in ("craftsman_load_dttm", "customer_load_dttm", "products_load_dttm")])
     newest = stamps.select(F.to_date(F.greatest(*[F.col(c) for c in stamps.columns])).alias("load_dttm"))
-    next_id = log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last"))
-    row = newest.crossJoin(next_id).select((F.col("last") + 1).cast("int").alias("id"), "load_dttm")
+    row = newest.select((_last_log_id(log) + 1).cast("int").alias("id"), "load_dttm")
     return log.select("id", F.to_date("load_dttm").alias("load_dttm")).unionByName(row)
 
 
