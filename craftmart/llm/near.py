@@ -8,7 +8,8 @@ in order of time and stop as soon as no later one can be first, so frequent shin
 
 Bands of the signature bring likely pairs together, and the exact multiset overlap decides each pair.
 Texts with equal multisets share one signature row, and a band's group links each member to one leader, so large
-groups of copies never meet all with all.  Members that their leader does not match form a group again.
+groups of copies never meet all with all.  Members that their leader does not match form a group again, until a
+round finds no new link.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from craftmart.sources import tables
 
 PLACES, BAND = 64, 4
 SIMILAR = 0.8
-LEADERS = 4
 
 
 def bag_min_hash(items: np.ndarray, counts: np.ndarray, places: int = PLACES) -> np.ndarray:
@@ -112,11 +112,16 @@ def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
 def _led(members: DataFrame) -> DataFrame:
     """Each row of ``band, doc_id`` with the group's leader; groups of one are left out.
 
-    Bands order ids in one of a few ways, so that a text has several leaders over all its bands.
+    The leader is the member that meets the most others over all its bands: the text in the middle of a family
+    of edited copies, to which the others are closest.
     """
-    turn = F.col("band").bitwiseAND(F.lit(LEADERS - 1)) * F.lit(0x5851F42D4C957F2D >> 3)
-    lead = members.groupBy("band").agg(F.min(F.col("doc_id").bitwiseXOR(turn)).alias("lead"), F.count(F.lit(1)).alias("n"))
-    return members.join(lead.where("n > 1").select("band", F.col("lead").bitwiseXOR(turn).alias("leader")), "band")
+    met = members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band")
+    known = met.groupBy("doc_id").agg(F.sum("n").alias("known"))
+    # A hash breaks ties, so that equally central texts lead different groups.
+    rank = F.shiftleft(F.col("known"), 24) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
+    ranked = tables.reliable_checkpoint(met.join(known, "doc_id").select("band", "doc_id", rank.alias("rank")))
+    leads = ranked.groupBy("band").agg(F.max_by("doc_id", "rank").alias("leader"))
+    return ranked.join(leads, "band").select("band", "doc_id", "leader")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -137,25 +142,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = tables.reliable_checkpoint(texts.mapInArrow(_signed, "doc_id long, digest binary, bands array<long>"))
     firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
     members = tables.reliable_checkpoint(signed.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first"))
-    rows = signed.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    links = None
-    tried = None
-    while True:
-        led = tables.reliable_checkpoint(_led(rows))
-        pairs = led.where("doc_id != leader").select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        if led.isEmpty():
-            break
-        checked = _verified(pairs, texts, least)
-        tried = checked if tried is None else tried.unionByName(checked)
-        links = tried.where("similar").select("a", "b")
-        missed = tried.where("not similar").select("a", "b")
-        rows = (led.where("doc_id != leader")
-                .withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")})
-                .join(missed, ["a", "b"], "left_semi").select("doc_id", "band"))
-    if links is None:
-        return members.select("doc_id", F.col("first").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    firsts = signed.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
+    led = _led(firsts.select("doc_id", F.explode("bands").alias("band")))
+    met = texts.join(led.select("doc_id").distinct(), "doc_id", "left_semi")
+    met = tables.materialize(met, tables.new_run_location(docs.sparkSession, "near"))
+    tried, found = None, True
+    while found:
+        apart = led.where("doc_id != leader").withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")})
+        pairs = apart.select("a", "b").distinct()
+        checked = _verified(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), met, least)
+        tried, found = checked if tried is None else tried.unionByName(checked), not checked.where("similar").isEmpty()
+        if found:
+            led = _led(apart.join(tried.where("not similar"), ["a", "b"], "left_semi").select("doc_id", "band"))
+    links = tried.where("similar").select("a", "b")
     groups = components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
     known = groups.join(degree, "id", "left").withColumnRenamed("id", "first")
