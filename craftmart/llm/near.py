@@ -144,13 +144,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = tables.reliable_checkpoint(signed.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first"))
     firsts = signed.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
     led = _led(firsts.select("doc_id", F.explode("bands").alias("band")))
-    met = texts.join(led.select("doc_id").distinct(), "doc_id", "left_semi")
-    met = tables.materialize(met, tables.new_run_location(docs.sparkSession, "near"))
-    tried, found = None, True
+    # Only texts that share a band with another are compared.  Pairs are written as tables, so that their size is known.
+    scratch = tables.new_run_location(docs.sparkSession, "near")
+    met = tables.materialize(texts.join(led.select("doc_id").distinct(), "doc_id", "left_semi"), f"{scratch}/texts")
+    tried, found, number = None, True, 0
     while found:
+        number += 1
         apart = led.where("doc_id != leader").withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")})
         pairs = apart.select("a", "b").distinct()
-        checked = _verified(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), met, least)
+        pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
+        checked = _verified(tables.materialize(pairs, f"{scratch}/pairs-{number}"), met, least)
         tried, found = checked if tried is None else tried.unionByName(checked), not checked.where("similar").isEmpty()
         if found:
             led = _led(apart.join(tried.where("not similar"), ["a", "b"], "left_semi").select("doc_id", "band"))
