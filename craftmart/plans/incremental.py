@@ -51,6 +51,11 @@ def mark_value(log: DataFrame) -> dt.datetime:
     return read_watermark(log).first()["mark"]
 
 
+def latest_mark(log: DataFrame) -> dt.datetime:
+    """The greatest logged mark as precise as it was logged, so that a refresh does not redo its last batch."""
+    return log.agg(F.coalesce(F.max("load_dttm"), C.stamp_literal(FLOOR)).alias("mark")).first()["mark"]
+
+
 def changed_rows_since_mark(star: dict[str, DataFrame], mark: dt.datetime) -> DataFrame:
     """Every warehouse row stamped after the mark, per table (filters reach the scans)."""
     m = C.stamp_literal(mark)
@@ -311,7 +316,7 @@ def refresh_mart(spark: SparkSession, star_wh: tables.Warehouse, mart_location:
     """
     star = tables.read_star(spark, star_wh)
     log = tables.read_log(spark, log_location)
-    mark = mark_value(log)
+    mark = latest_mark(log)
     delta = tables.materialize(delta_lines(star, mark), out.path("delta"))
     if not (tables.is_complete(spark, out.path(MART_TABLE)) and tables.is_complete(spark, out.path("quarantine"))):
         mart = spark.read.parquet(mart_location)

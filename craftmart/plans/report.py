@@ -18,6 +18,8 @@ sort-merge to adaptive execution, which sees real sizes.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -241,7 +243,8 @@ def customer_report_literal(star: dict[str, DataFrame]) -> DataFrame:
     first_period = (measures.groupBy("customer_id")
                     .agg(F.min(F.struct(F.col("report_period").isNotNull().alias("nn"), "report_period")).alias("b"))
                     .select("customer_id", F.col("b.report_period").alias("report_period")))
-    kept = (measures.join(first_period, ["customer_id", "report_period"], "left_semi")
+    same_period = [F.col("m.customer_id") == F.col("p.customer_id"), F.col("m.report_period").eqNullSafe(F.col("p.report_period"))]
+    kept = (measures.alias("m").join(first_period.alias("p"), same_period, "left_semi")
             .drop("top_product_category")
             .join(first_cat, "customer_id").join(first_craft, "customer_id")
             .join(customer_attributes(star), "customer_id")

@@ -141,8 +141,8 @@ def resolved_order_counts(src_orders: DataFrame, src_customers: DataFrame, dims:
 
 
 def source_customer_status(src_customers: DataFrame) -> DataFrame:
-    """Per source customer id: its one (name, e-mail) if it names exactly one, and
-    whether that id is ambiguous or has every row rejected."""
+    """Per source customer id: the person that its accepted rows name, whether they
+    name several (ambiguous), and whether every row of the id is rejected."""
     staged = staged_dimension("customer", src_customers)
     _, rejected = staging.split_staged_keys(staged, schemas.CUSTOMER_KEY)
     rejected_keys = rejected.select(*schemas.CUSTOMER_KEY).withColumn("_rejected", F.lit(True))
@@ -152,8 +152,8 @@ def source_customer_status(src_customers: DataFrame) -> DataFrame:
         F.col("r.customer_id").alias("customer_id"), *[F.col(f"r.{k}").alias(k) for k in schemas.CUSTOMER_KEY],
         (F.col("_rejected").isNotNull() | key_has_null([f"r.{k}" for k in schemas.CUSTOMER_KEY])).alias("_rejected"))
     return flagged.groupBy(F.col("customer_id").alias("src_customer_id")).agg(
-        F.count(F.lit(1)).alias("n_people"),
-        F.min(F.struct(*schemas.CUSTOMER_KEY)).alias("person"),
+        F.count_if(~F.col("_rejected")).alias("n_people"),
+        F.min(F.when(~F.col("_rejected"), F.struct(*schemas.CUSTOMER_KEY))).alias("person"),
         F.min(F.col("_rejected").cast("int")).alias("all_rejected"),
     ).select("src_customer_id", (F.col("n_people") > 1).alias("ambiguous"),
              (F.col("all_rejected") == 1).alias("customer_rejected"),

@@ -125,9 +125,11 @@ FROM o JOIN c ON o.customer_id = c.customer_id"""
 ORDER_FLAGS_CTES = ",".join(staged_ctes(e) for e in DIMENSIONS) + f""",
 src_rows AS (SELECT DISTINCT customer_id, customer_name, customer_email FROM src_customers),
 src_people AS (
-  SELECT r.customer_id, COUNT(*) AS n_people,
+  SELECT r.customer_id,
+         COUNT(*) FILTER (WHERE r.customer_name IS NOT NULL AND r.customer_email IS NOT NULL AND x.customer_name IS NULL) AS n_people,
          bool_and(r.customer_name IS NULL OR r.customer_email IS NULL OR x.customer_name IS NOT NULL) AS all_rejected,
-         MIN(r.customer_name) AS customer_name, MIN(r.customer_email) AS customer_email
+         MIN(r.customer_name) FILTER (WHERE r.customer_email IS NOT NULL AND x.customer_name IS NULL) AS customer_name,
+         MIN(r.customer_email) FILTER (WHERE r.customer_name IS NOT NULL AND x.customer_name IS NULL) AS customer_email
   FROM src_rows r LEFT JOIN customer_conflict x
     ON r.customer_name = x.customer_name AND r.customer_email = x.customer_email
   GROUP BY r.customer_id

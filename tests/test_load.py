@@ -169,3 +169,11 @@ def test_unknown_status_counts_only_as_not_done(spark, status):
             "f_order": spark.createDataFrame([(1, 1, 1, 1, D(2024, 5, 1), None, status, T0)], schemas.F_ORDER)}
     row = report.status_counts(star).first()
     assert [row[c] for c in row.asDict() if c.startswith("count_")] == [0, 0, 0, 0, 1]
+
+
+def test_rejected_customer_rows_do_not_count_as_people(spark):
+    # Id 10 has a valid row and one without an e-mail; id 11 has only rows that are rejected.
+    other = ("Bea", "Street 2", D(1981, 1, 1), None)
+    src = sources(spark, [order_row(10), order_row(11)], [(10, *CUSTOMER), (10, *other), (11, *other), (11, "Cleo", *other[1:])])
+    got = {(r.source, r.reason): r.n_rows for r in warehouse.rejected_source_rows(src["src_customers"], src["src_craft_orders"]).collect()}
+    assert got == {("customers", "null_key"): 3, ("orders", "customer_rejected"): 1}

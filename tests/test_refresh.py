@@ -127,3 +127,10 @@ def test_large_touched_sets_take_the_full_aggregation_path(spark):
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
     assert rows_sorted(small) == rows_sorted(large)
     assert {r["customer_id"] for r in large.collect()} == {1, 3}
+
+
+def test_a_mark_is_read_as_precisely_as_it_was_logged(spark):
+    stamp = dt.datetime(2024, 6, 30, 4, 5, 6)
+    log = spark.createDataFrame([(1, stamp)], "id int, load_dttm timestamp_ntz")
+    assert incremental.latest_mark(log) == stamp
+    assert incremental.latest_mark(log.limit(0)) == incremental.FLOOR
