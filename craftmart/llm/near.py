@@ -7,9 +7,9 @@ has the shingle more than h times; and each place of the signature keeps its fir
 in order of time and stop as soon as no later one can be first, so frequent shingles cost little more.
 
 Bands of the signature bring likely pairs together, and the exact multiset overlap decides each pair.
-Texts with equal multisets share one signature row, and a band's group links each member to one leader, so large
-groups of copies never meet all with all.  Members that their leader does not match form a group again, until a
-round finds no new link.
+Texts with equal multisets share one signature row.  All others that share a band are compared, each with each: a
+matrix product counts what a block of texts has in common, so that large groups can be compared in full.  What leaves
+a block is one row per linked text, not one per link.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from craftmart.sources import tables
 
 PLACES, BAND = 64, 4
 SIMILAR = 0.8
+BLOCK_ROWS, BLOCK_CHARS = 1024, 1 << 22
+CELLS = 1 << 23
 
 
 def bag_min_hash(items: np.ndarray, counts: np.ndarray, places: int = PLACES) -> np.ndarray:
@@ -91,75 +94,115 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands.append(np.zeros(0, np.int64))
         ends = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary()),
-                                          pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands)))],
-                                         names=["doc_id", "digest", "bands"])
-
-
-def overlap(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two multisets given as lists of hashes; 1 if both are empty."""
-    items, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y = np.bincount(place[: len(a)], minlength=len(items)), np.bincount(place[len(a):], minlength=len(items))
-    return float(np.minimum(x, y).sum() / np.maximum(x, y).sum()) if len(items) else 1.0
+                                          pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands))),
+                                          pc.binary_length(batch.column("text")).cast(pa.int64())],
+                                         names=["doc_id", "digest", "bands", "size"])
+
+
+def in_common(bags: list[np.ndarray]) -> np.ndarray:
+    """How many items each two of the multisets have in common, repeats counted."""
+    items, owner = np.concatenate(bags), np.repeat(np.arange(len(bags)), [len(b) for b in bags])
+    order = np.lexsort((owner, items))
+    items, owner = items[order], owner[order]
+    # The second, third ... time that a text has an item counts as an item of its own.
+    begins = np.concatenate([[True], (items[1:] != items[:-1]) | (owner[1:] != owner[:-1])])[: len(items)]
+    at = np.arange(len(items))
+    times = at - np.maximum.accumulate(np.where(begins, at, 0))
+    column, held = np.unique(arrays.mix(items + arrays.mix(times.astype(np.uint64), 9), 10), return_inverse=True, return_counts=True)[1:]
+    shared = held[column] > 1
+    owner, column = owner[shared], (np.cumsum(held > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total, step = np.zeros((len(bags), len(bags)), np.float32), max(1, CELLS // len(bags))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+        start, stop = np.searchsorted(column, [first, first + step])
+        has = np.zeros((len(bags), min(step, int(column[-1]) + 1 - first)), np.float32)
+        has[owner[start:stop], column[start:stop] - first] = 1
+        total += has @ has.T
+    return total.astype(np.int64)
+
+
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that a chain of links reaches."""
+    root = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        front = np.array([i]) if root[i] < 0 else np.zeros(0, np.int64)
+        while len(front):
+            root[front] = i
+            front = np.flatnonzero(linked[front].any(axis=0) & (root < 0))
+    return root
+
+
+def _links(rows: list[dict], least: float) -> list[tuple[int, int, int]]:
+    """``doc_id, root, n_links`` of the texts linked within one block, or between two blocks, of a band's group."""
+    block, bands = np.array([r["block"] for r in rows]), np.array([r["bands"] for r in rows])
+    # Texts that share an earlier band are compared there.
+    new = ~np.eye(len(rows), dtype=bool)
+    for i in range(rows[0]["place"]):
+        new &= bands[:, i, None] != bands[:, i]
+    if rows[0]["low"] != rows[0]["high"]:
+        new &= block[:, None] != block
+    if not new.any():
+        return []
+    bags = list(arrays.shingle_lists(pa.array([r["text"] for r in rows])))
+    sizes, both = np.array([len(b) for b in bags]), in_common(bags)
+    linked = new & (both / (sizes[:, None] + sizes - both) >= least)
+    root, degree = _roots(linked), linked.sum(axis=1)
+    return [(rows[i]["doc_id"], rows[root[i]]["doc_id"], int(degree[i])) for i in np.flatnonzero(degree)]
 
 
 def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-            same = [overlap(a, b) >= least for a, b in zip(arrays.shingle_lists(part.column("text_a")), arrays.shingle_lists(part.column("text_b")))]
-            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(same)], names=["a", "b", "similar"])
-
+    """The links of each run of rows with the same ``band, low, high``."""
+    def table(found):
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 3)], names=["doc_id", "root", "n_links"])
 
-def _led(members: DataFrame) -> DataFrame:
-    """Each row of ``band, doc_id`` with the group's leader; groups of one are left out.
+    rows, key = [], None
+    for batch in arrays.text_slices(batches, "text"):
+        found = []
+        for row in batch.to_pylist():
+            if (row["band"], row["low"], row["high"]) != key:
+                found += _links(rows, least) if rows else []
+                rows, key = [], (row["band"], row["low"], row["high"])
+            rows.append(row)
+        yield table(found)
+    yield table(_links(rows, least) if rows else [])
 
-    The leader is the member that meets the most others over all its bands: the text in the middle of a family
-    of edited copies, to which the others are closest.
-    """
-    met = members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band")
-    known = met.groupBy("doc_id").agg(F.sum("n").alias("known"))
-    # A hash breaks ties, so that equally central texts lead different groups.
-    rank = F.shiftleft(F.col("known"), 24) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
-    ranked = tables.reliable_checkpoint(met.join(known, "doc_id").select("band", "doc_id", rank.alias("rank")))
-    leads = ranked.groupBy("band").agg(F.max_by("doc_id", "rank").alias("leader"))
-    return ranked.join(leads, "band").select("band", "doc_id", "leader")
 
+def _meetings(signed: DataFrame) -> DataFrame:
+    """``doc_id, band, place, block, low, high``: where each text meets the others of its bands.
 
-def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs ``a, b`` with whether their texts are similar."""
-    with_b = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    both = with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").select("a", "b", "text_a", "text_b")
-    return tables.reliable_checkpoint(both.mapInArrow(lambda batches: _compared(batches, least), "a long, b long, similar boolean"))
+    A large group is cut into blocks, and any two blocks meet once.  Groups of one are left out, and so is a
+    group with the same texts as one of an earlier band.
+    """
+    rows = signed.select("doc_id", "size", F.posexplode("bands").alias("place", "band"))
+    groups = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("texts"),
+                                      F.min("place").alias("place"), F.sum("size").alias("chars")).where("n > 1")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("chars") / BLOCK_CHARS))
+    groups = groups.groupBy("n", "first", "texts").agg(F.min(F.struct("place", "band", blocks.alias("blocks"))).alias("g")).select("g.band", "g.blocks")
+    met = rows.join(groups, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    met = met.select("doc_id", "band", "place", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return met.select("doc_id", "band", "place", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILAR) -> DataFrame:
     """``doc_id, class_id, n_links`` for every row: near copies share the class of their smallest id.
 
     Two texts are linked when the weighted Jaccard similarity of their five-word shingles is ``least`` or
-    more; a class is a chain of links.  ``n_links`` counts a text's verified links to other texts.  A text
+    more; a class is a chain of links.  ``n_links`` counts the different texts that a text is linked to.  A text
     of under five words is one shingle.  Null and empty texts equal each other.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    signed = tables.reliable_checkpoint(texts.mapInArrow(_signed, "doc_id long, digest binary, bands array<long>"))
+    signed = tables.reliable_checkpoint(texts.mapInArrow(_signed, "doc_id long, digest binary, bands array<long>, size long"))
     firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
     members = tables.reliable_checkpoint(signed.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first"))
     firsts = signed.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
-    led = _led(firsts.select("doc_id", F.explode("bands").alias("band")))
-    # Only texts that share a band with another are compared.  Pairs are written as tables, so that their size is known.
-    scratch = tables.new_run_location(docs.sparkSession, "near")
-    met = tables.materialize(texts.join(led.select("doc_id").distinct(), "doc_id", "left_semi"), f"{scratch}/texts")
-    tried, found, number = None, True, 0
-    while found:
-        number += 1
-        apart = led.where("doc_id != leader").withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")})
-        pairs = apart.select("a", "b").distinct()
-        pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
-        checked = _verified(tables.materialize(pairs, f"{scratch}/pairs-{number}"), met, least)
-        tried, found = checked if tried is None else tried.unionByName(checked), not checked.where("similar").isEmpty()
-        if found:
-            led = _led(apart.join(tried.where("not similar"), ["a", "b"], "left_semi").select("doc_id", "band"))
-    links = tried.where("similar").select("a", "b")
-    groups = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
+    # Written as a table, so that its size is known.
+    met = tables.materialize(_meetings(firsts), f"{tables.new_run_location(docs.sparkSession, 'near')}/meetings")
+    key = ["band", "low", "high"]
+    rows = met.join(firsts.select("doc_id", "bands"), "doc_id").join(texts, "doc_id").repartition(*key).sortWithinPartitions(*key)
+    links = tables.reliable_checkpoint(rows.mapInArrow(lambda batches: _compared(batches, least), "doc_id long, root long, n_links long"))
+    groups = components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
+    degree = links.groupBy(F.col("doc_id").alias("id")).agg(F.sum("n_links").alias("n_links"))
     known = groups.join(degree, "id", "left").withColumnRenamed("id", "first")
     return members.join(known, "first", "left").select(
         "doc_id", F.coalesce("group", "first").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

@@ -1,6 +1,7 @@
 """Text preparation on small made-up rows: nulls, empty and long texts, ties, repeats, empty tables, clashing columns."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,30 @@ def test_near_classes(docs):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def linked_by_hand(texts, least=near.SIMILAR):
+    """Class and number of links of each text, every pair compared."""
+    bags = [Counter(zip(*[t.split()[i:] for i in range(5)])) for t in texts]
+    links = [{j for j, b in enumerate(bags) if j != i and (a & b).total() / (a | b).total() >= least} for i, a in enumerate(bags)]
+    group = list(range(len(texts)))
+    for _ in texts:
+        group = [min([group[i], *(group[j] for j in links[i])]) for i in range(len(texts))]
+    return {i: (group[i], len(links[i])) for i in range(len(texts))}
+
+
+def test_near_copies_in_a_family_of_unlike_texts(spark, monkeypatch):
+    # Made-up texts on one template, mostly a little less alike than near copies; some pairs differ in one word only.
+    draw, texts = np.random.default_rng(11), []
+    for i in range(60):
+        words = WORDS[:200]
+        for k in draw.choice(39, 3, replace=False):
+            words[5 * k] = f"own{i}-{k}"
+        texts += [" ".join(words)] + [" ".join([*words[:-1], "end"])] * (i % 9 == 0)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for most in (near.BLOCK_ROWS, 16):
+        monkeypatch.setattr(near, "BLOCK_ROWS", most)
+        assert {r.doc_id: (r.class_id, r.n_links) for r in near.near_duplicates(rows).collect()} == linked_by_hand(texts)
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(5)
     items = arrays.mix(np.arange(300, dtype=np.uint64))
