@@ -65,6 +65,15 @@ def test_near_copies_in_a_family_of_unlike_texts(spark, monkeypatch):
         assert {r.doc_id: (r.class_id, r.n_links) for r in near.near_duplicates(rows).collect()} == linked_by_hand(texts)
 
 
+def test_near_copies_in_a_chain_of_edits(spark):
+    # Made-up versions of one text: each is a near copy of the two before and after it, and of no other.
+    texts = [" ".join([f"new{k}" if k % 5 == 0 and k < 10 * i else w for k, w in enumerate(WORDS[:200])]) for i in range(20)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = linked_by_hand(texts)
+    assert want[10] == (0, 4)
+    assert {r.doc_id: (r.class_id, r.n_links) for r in near.near_duplicates(rows).collect()} == want
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(5)
     items = arrays.mix(np.arange(300, dtype=np.uint64))
