@@ -94,6 +94,21 @@ def test_shared_passages(docs):
     assert got == {5: (0, 397, 6), 6: (0, 397, 5)}
 
 
+def test_equal_passages_around_a_common_line(spark):
+    # Made-up texts: pairs share fifty words, half of them a line that all others have as well.
+    def own(i, n):
+        return [f"own{i}-{k}" for k in range(n)]
+
+    line, texts = WORDS[:30], []
+    for i in range(60):
+        passage = own(f"pair{i}", 10) + line + own(f"after{i}", 10)
+        texts += [own(2 * i, 40) + passage + own(f"end{2 * i}", 40), own(2 * i + 1, 40) + passage + own(f"end{2 * i + 1}", 40)]
+    texts = [own("first", 60) + line + own("first-end", 60), *texts, own("last", 60) + line + own("last-end", 60)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.first_word, r.last_word, r.other_id) for r in passages.shared_passages(rows).collect()}
+    assert got == {i: (40, 89, i + 1 if i % 2 else i - 1) for i in range(1, 121)}
+
+
 def test_compact_windows_cover_every_stretch():
     items = arrays.mix(np.arange(60, dtype=np.uint64))
     left, at, right = passages.compact_windows(items, 7)
