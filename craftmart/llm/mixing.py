@@ -64,20 +64,20 @@ def slot_plan(shares: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", weights: dict[str, float] | None = None,
-        exponent: float = 0.7, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The place of every row in the mix: ``doc_id, source, block, slot, position`` (from 0, gapless).
+        exponent: float = 0.7, block_rows: int = BLOCK_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The place of every row in the mix: ``doc_id, source, block, slot, position`` (from 0, gapless), and the columns ``keep``.
 
     Within a source, rows come in a fixed pseudorandom order.  A null source counts as one named ''.
     The plan has one row per slot of a period: bounded by ``RESOLUTION`` plus the number of sources.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"), *keep)
     numbered = ordering.number_within(rows.withColumn("draw", F.xxhash64("doc_id")), ["source"], ["draw", "doc_id"], "n")
     sizes = rows.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     plan = slot_plan(source_shares(sizes, weights, exponent))
     periods = plan.groupBy("source", "share", "period").agg(F.array_sort(F.collect_list(F.struct("turn", "slot"))).alias("turns"))
     block = F.floor(F.col("n") / block_rows)
     placed = numbered.join(F.broadcast(periods), "source").select(
-        "doc_id", "source", "n", block.alias("block"),
+        "doc_id", "source", *keep, "n", block.alias("block"),
         (F.floor(block / F.col("share")) * F.col("period")
          + F.get("turns", (block % F.col("share")).cast("int"))["slot"]).alias("slot"))
     return ordering.number_within(placed, [], ["slot", "n"], "position").drop("n")

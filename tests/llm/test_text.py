@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from craftmart.llm import arrays, chat, components, exact, mixing, near, passages, pieces, quality, shards, sketch, tokenfile
 from craftmart.sources import tables
 
@@ -130,6 +131,14 @@ def test_mix_keeps_each_source_within_a_block(spark):
     assert mixing.in_mixed_order(rows).columns == rows.columns
 
 
+def test_encoded_rows_keep_their_place_in_the_mix(spark):
+    rows = spark.range(300).selectExpr("nullif(id div 2, 7) as doc_id", "if(id % 100 < 80, 'a', 'b') as source", "concat('text ', id) as text")
+    got = corpus_pipeline.encode(spark, rows, "").collect()
+    assert sorted(r.position for r in got) == list(range(300))
+    want = {r.position: (r.doc_id, r.source) for r in mixing.mix(rows).collect()}
+    assert {r.position: (r.doc_id, r.source) for r in got} == want
+
+
 def test_shards(docs, spark):
     rows = shards.write_shards(docs, "doc_id", [1.0, 3.0], tables.new_run_location(spark, "shards")).collect()
     assert len(rows) == len(ROWS) and {r.record.shard for r in rows} == {"s"}
