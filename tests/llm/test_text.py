@@ -110,6 +110,21 @@ def test_equal_passages_around_a_common_line(spark):
     assert got == {i: (40, 89, i + 1 if i % 2 else i - 1) for i in range(1, 121)}
 
 
+def test_passages_with_a_changed_word(spark):
+    # Made-up texts: each two share fifty words, of which one differs.
+    draw, texts = np.random.default_rng(2), []
+    for i in range(400):
+        one = [f"own{i}-{k}" for k in range(50)]
+        other = list(one)
+        other[draw.integers(50)] = "changed"
+        texts += [" ".join([f"{side}{i}-{k}" for k in range(60)] + words + [f"{side}end{i}-{k}" for k in range(60)])
+                  for side, words in (("a", one), ("b", other))]
+    items = list(arrays.shingle_lists(pa.array(texts)))
+    want = {i for i in range(len(texts)) if passages.shared_stretches(items[i], items[i ^ 1], 46)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert len(want) > 400 and {r.doc_id for r in passages.shared_passages(rows).collect()} == want
+
+
 def test_compact_windows_cover_every_stretch():
     items = arrays.mix(np.arange(60, dtype=np.uint64))
     left, at, right = passages.compact_windows(items, 7)
