@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from craftmart.llm import exact, mixing, near, passages, pieces, quality, shards, tokenfile
+from craftmart.llm import clusters, exact, filter_audit, mixing, near, passages, pieces, quality, shards, suffixes, tokenfile
 from craftmart.sources import tables
 
 SHARDS = 8
+CLUSTERS, VECTOR_SIZE = 8, 64
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +79,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return written.select(
         "record.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
         "shard", "slot", shards.rendezvous(F.col("record.doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, with the checksum of its centroid."""
+    found = clusters.cluster(spark.read.parquet(f"{folder}/embeddings.parquet"), CLUSTERS, VECTOR_SIZE)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ",").cast("binary"), 256)).drop("centroid")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes, in every order of the filters, for each source."""
+    return filter_audit.audit(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size, the bytes that repeat elsewhere, and the checksum of what is left without them."""
+    return suffixes.cut_repeats(documents(spark, folder)).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
