@@ -14,9 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from craftmart import schemas
-from craftmart.operators import checks, staging
-from craftmart.plans import audit, incremental, report, warehouse
+from craftmart.operators import staging
+from craftmart.plans import audit, incremental, repair, report, warehouse
 from craftmart.sources import tables
 
 # Run time of the next source batch of the marketplace warehouse.
@@ -75,6 +74,14 @@ def customer_report_literal(spark: SparkSession, root: str) -> DataFrame:
     return report.customer_report_literal(_star(spark, root))
 
 
+def craftsman_report(spark: SparkSession, root: str) -> DataFrame:
+    return report.craftsman_report(_star(spark, root))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return report.customer_cohorts(_star(spark, root))
+
+
 def monthly_spend(spark: SparkSession, root: str) -> DataFrame:
     return report.monthly_spend(_star(spark, root))
 
@@ -135,10 +142,9 @@ def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
     return report.reconcile_report_totals(_star(spark, root))
 
 
-def enforce_mart_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Rule violations of the report rows, computed before rounding."""
-    raw = report.report_raw(_star(spark, root))
-    return checks.rule_violations(raw, schemas.MART_KEY, incremental.REQUIRED_RAW, report.DECIMAL_OUTPUTS)
+def enforce_mart_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rule violations of the report rows, computed before rounding; the rows go to quarantine under ``out``."""
+    return incremental.quarantine_violations(report.report_raw(_star(spark, root)), _out(spark, out, "enforce"))
 
 
 # ---------------------------------------------------------------------------
@@ -171,6 +177,18 @@ def reopened_periods(spark: SparkSession, root: str) -> DataFrame:
     return audit.reopened_periods(_star(spark, root), _mark(spark, root))
 
 
+# ---------------------------------------------------------------------------
+# Repairs
+
+
+def repair_star(spark: SparkSession, root: str, out: str | None = None, run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
+    return repair.repair_star(spark, _star(spark, root), _out(spark, out, "repair"), run_ts)
+
+
+def settle_order_versions(spark: SparkSession, root: str, out: str | None = None, run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
+    return repair.settle_order_versions(spark, _star(spark, root), _out(spark, out, "settle"), run_ts)
+
+
 # ---------------------------------------------------------------------------
 # Bookmark and delta
 
@@ -206,9 +224,7 @@ def advance_watermark_daily(spark: SparkSession, root: str, now: dt.datetime = N
 
 
 def restrict_to_keys(spark: SparkSession, root: str) -> DataFrame:
-    star = _star(spark, root)
-    delta = incremental.delta_lines(star, _mark(spark, root))
-    return incremental.restrict_to_keys(star, incremental.touched_customers(delta))
+    return incremental.restrict_to_keys(_star(spark, root), incremental.touched_customers(extract_delta(spark, root)))
 
 
 def first_mart_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -262,11 +278,11 @@ def load_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _upsert_job(spark: SparkSession, root: str, entity: str, out: str | None, run_ts: dt.datetime) -> DataFrame:
+    """Merge one dimension; writes the staged keys, with the reason of each rejected one, and the next dimension."""
     table, _, _, _, source_name = warehouse.DIMENSIONS[entity]
     wh = _out(spark, out, f"upsert-{entity}")
-    nxt, rejected = warehouse.merge_dimension(entity, _star(spark, root)[table], _sources(spark, root)[source_name], run_ts)
-    tables.materialize(rejected, wh.path("rejected_keys"))
-    return tables.materialize(nxt, wh.path(table))
+    staged = tables.materialize(warehouse.staged_dimension(entity, _sources(spark, root)[source_name]), wh.path(f"staged_{entity}"))
+    return tables.materialize(warehouse.merge_dimension(entity, _star(spark, root)[table], staged, run_ts), wh.path(table))
 
 
 def upsert_customers(spark: SparkSession, root: str, out: str | None = None, run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
@@ -292,25 +308,31 @@ def resolve_order_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_order_facts(spark: SparkSession, root: str, out: str | None = None, run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
-    """Merge the dimensions (written under ``out``), then stage the batch's facts."""
-    src = _sources(spark, root)
-    merged = warehouse.merge_dimensions(spark, src, _star(spark, root), _out(spark, out, "build-facts"), run_ts)
-    return warehouse.staged_order_facts(src["src_craft_orders"], src["src_customers"], merged)
+    """Merge the dimensions (written under ``out``), then stage the batch's facts.
+
+    A source customer id that names several people takes the smallest customer id among them.
+    """
+    orders, _ = warehouse.merge_and_judge(_sources(spark, root), _star(spark, root), _out(spark, out, "build-facts"), run_ts)
+    return warehouse.staged_order_facts(orders, [r for r in warehouse.ORDER_REASONS if r != "ambiguous_customer"])
 
 
 def merge_order_facts(spark: SparkSession, root: str, out: str | None = None, run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
     src, star = _sources(spark, root), _star(spark, root)
-    staged = warehouse.resolve_order_keys(src["src_craft_orders"], src["src_customers"], star)
+    wh = _out(spark, out, "merge-facts")
+    staged = warehouse.resolve_order_keys(src["src_craft_orders"], src["src_customers"], star).distinct()
+    staged = tables.materialize(staged, wh.path("staged_facts"))
     fact = warehouse.merge_order_facts(star["f_order"], staged, run_ts)
-    return tables.materialize(fact, _out(spark, out, "merge-facts").path("f_order"))
+    return tables.materialize(fact, wh.path("f_order"))
 
 
 def merge_order_facts_four_key(spark: SparkSession, root: str, out: str | None = None,
                                run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
     src, star = _sources(spark, root), _star(spark, root)
+    wh = _out(spark, out, "merge-facts-four-key")
     staged = warehouse.resolve_order_keys(src["src_craft_orders"], src["src_customers"], star).distinct()
+    staged = tables.materialize(staged, wh.path("staged_facts"))
     fact = warehouse.merge_order_facts_four_key(star["f_order"], staged, run_ts)
-    return tables.materialize(fact, _out(spark, out, "merge-facts-four-key").path("f_order"))
+    return tables.materialize(fact, wh.path("f_order"))
 
 
 def load_source(spark: SparkSession, root: str, out: str | None = None, run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
@@ -318,6 +340,29 @@ def load_source(spark: SparkSession, root: str, out: str | None = None, run_ts:
     return warehouse.load_source(spark, wh, wh, _out(spark, out, "load"), run_ts).fact(spark)
 
 
+def load_source_in_place(spark: SparkSession, root: str, out: str | None = None, run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
+    """Load the batch so that an order whose status changed updates its fact."""
+    wh = tables.Warehouse(root)
+    return warehouse.load_source(spark, wh, wh, _out(spark, out, "load-in-place"), run_ts, in_place=True).fact(spark)
+
+
+def near_match_customers(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.near_match_customers(_sources(spark, root)["src_customers"], _star(spark, root)["d_customer"])
+
+
+def overwritten_values(spark: SparkSession, root: str, history: str | None = None, run_ts: dt.datetime = NEXT_RUN) -> DataFrame:
+    """Append the values that the next load overwrites to the table ``history``; returns the new rows.
+
+    A rerun with the same run time does not append them again.
+    """
+    sources, star = _sources(spark, root), _star(spark, root)
+    parts = [warehouse.overwritten_values(e, star[d[0]], warehouse.staged_dimension(e, sources[d[4]]), run_ts)
+             for e, d in warehouse.DIMENSIONS.items()]
+    name = f"load={run_ts:%Y-%m-%dT%H-%M-%S}"
+    return tables.materialize(parts[0].unionByName(parts[1]).unionByName(parts[2]),
+                              f"{history or tables.new_run_location(spark, 'overwritten')}/{name}")
+
+
 def replay_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the batch at ``NEXT_RUN``, then the same batch again at ``REPEAT_RUN``."""
     wh = tables.Warehouse(root)
@@ -338,3 +383,10 @@ def refresh_mart(spark: SparkSession, root: str, mart_location: str, log_locatio
                  out: str | None = None) -> DataFrame:
     return incremental.refresh_mart(spark, tables.Warehouse(root), mart_location, log_location,
                                     _out(spark, out, "refresh"))
+
+
+def refresh_mart_all_months(spark: SparkSession, root: str, mart_location: str, log_location: str,
+                            out: str | None = None, now: dt.datetime = NEXT_RUN) -> DataFrame:
+    """Refresh a mart whose favourite category spans all months, with a mark kept as a date."""
+    return incremental.refresh_mart(spark, tables.Warehouse(root), mart_location, log_location,
+                                    _out(spark, out, "refresh-all-months"), category_scope="customer", dated_mark=now)

@@ -28,27 +28,44 @@ def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
+def _placed(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """``rows`` laid out in ``order``, each with its partition ``_part`` and its place ``_pos`` there."""
+    laid_out = tables.reliable_checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    placed = laid_out.withColumn("_part", F.spark_partition_id())
+    return placed.withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
+
+
 def dense_rank_ids(rows: DataFrame, id_col: str, order_by: Sequence[str | Column], start: int | Column = 0) -> DataFrame:
     """Add ``id_col`` = ``start`` + 1-based rank of each row in ``order_by`` (NULLs first).
 
     The order must be total over ``rows`` (the natural key is unique there).
     ``start`` is usually the greatest existing id.
     """
-    order = _order_columns(order_by)
-    laid_out = tables.reliable_checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order))
-    placed = (laid_out.withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    placed = _placed(rows, _order_columns(order_by))
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: small by construction, so broadcasting it is safe.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (placed.join(F.broadcast(offsets), "_part")
-            .withColumn(id_col, (start_col + F.col("_offset") + local + 1).cast("long"))
+            .withColumn(id_col, (start_col + F.col("_offset") + F.col("_pos") + 1).cast("long"))
             .drop("_part", "_pos", "_offset"))
 
 
+def number_within(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str | Column], name: str) -> DataFrame:
+    """Add ``name``: the 1-based number of each row in its group by ``order_by``.
+
+    ``row_number()`` would sort each group in one task.  Here a large group spans
+    several partitions of the layout; each gets the group's rows before it as an
+    offset, so the group is numbered by as many tasks.  Group columns must not be NULL.
+    """
+    placed = _placed(rows, _order_columns([*groups, *order_by]))
+    runs = placed.groupBy(*groups, "_part").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = runs.select(*groups, "_part", (F.coalesce(F.sum("_size").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return placed.join(shifts, [*groups, "_part"]).select(*rows.columns, (F.col("_pos") + F.col("_shift")).cast("int").alias(name))
+
+
 def max_id(df: DataFrame, id_col: str) -> int:
     """Greatest id of a table, 0 when it is empty (one value to the driver)."""
     value = df.agg(F.max(id_col)).first()[0]

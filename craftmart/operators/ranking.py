@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from craftmart.operators import keys
+
 
 def frequency(df: DataFrame, by: Sequence[str], value: str, name: str = "n_orders") -> DataFrame:
     """Rows per group and value; a NULL value forms its own row with count 0 (``COUNT(value)``)."""
@@ -37,6 +39,5 @@ def rank_by_count(freq: DataFrame, by: Sequence[str], count: str, name: str) ->
 
 
 def number_by_count(freq: DataFrame, by: Sequence[str], count: str, tiebreak: str, name: str) -> DataFrame:
-    """``ROW_NUMBER()`` by descending count, then ascending ``tiebreak``: a strict order."""
-    w = Window.partitionBy(*by).orderBy(F.desc(count), F.asc(tiebreak))
-    return freq.withColumn(name, F.row_number().over(w))
+    """The number of each row by descending count, then ascending ``tiebreak``: a strict order."""
+    return keys.number_within(freq, by, [F.desc(count), F.asc(tiebreak)], name)

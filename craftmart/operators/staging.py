@@ -29,19 +29,16 @@ def key_has_null(key: Sequence[str]):
     return cond
 
 
-def split_staged_keys(staged: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split distinct staged attribute rows into mergeable rows and rejected keys.
-
-    A key is rejected when a part of it is NULL (reason ``null_key``) or when it
-    carries two or more distinct attribute rows (reason ``conflict``).  Returns
-    ``(accepted, rejected)``: one accepted row per clean key, and one rejected
-    row per key with its reason and number of variants.
+def stage_keys(source: DataFrame, key: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+    """One row per natural key of a source extract: ``*key, *attrs, n_variants, reason``.
+
+    ``n_variants`` counts the distinct attribute rows of the key.  ``reason`` says
+    why a merge must reject it: ``null_key`` when a part of it is NULL,
+    ``conflict`` when it has several variants, otherwise NULL.  The attributes
+    ride along in the same aggregation, so the extract is read once and a
+    frequent key shrinks before the shuffle.
     """
-    rows = staged.distinct()
-    per_key = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n_variants"))
-    null_key = key_has_null(key)
-    rejected = (per_key.where(null_key | (F.col("n_variants") > 1))
-                .withColumn("reason", F.when(null_key, F.lit("null_key")).otherwise(F.lit("conflict"))))
-    clean = per_key.where(~null_key & (F.col("n_variants") == 1)).select(*key)
-    accepted = rows.join(clean, list(key), "left_semi")
-    return accepted, rejected
+    row = F.struct(*attrs)
+    reason = F.when(key_has_null(key), "null_key").when(F.col("n_variants") > 1, "conflict")
+    return (source.groupBy(*key).agg(F.min(row).alias("_row"), F.count_distinct(row).alias("n_variants"))
+            .select(*key, "_row.*", "n_variants", reason.alias("reason")))

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from craftmart import schemas
@@ -152,49 +152,29 @@ def flag_existing(delta: DataFrame, mart: DataFrame) -> DataFrame:
             .select("order_id", "customer_id", F.coalesce("in_mart", F.lit(False)).alias("in_mart")))
 
 
-# Up to this many touched customer ids are broadcast to filter the facts map-side
-# (8-byte keys: a hashed relation of roughly 100 MB at the limit).
-BROADCAST_KEY_LIMIT = 5_000_000
+def _written_keys(customers: DataFrame) -> DataFrame:
+    """The distinct customer ids, computed once."""
+    return tables.reliable_checkpoint(customers.select("customer_id").distinct())
 
 
-def _broadcast_keys(customers: DataFrame, limit: int) -> DataFrame | None:
-    """The distinct customer ids, marked for broadcast when their count is within ``limit``.
-
-    Returns None beyond the limit.  The count is one small job; the keys come
-    from a written table (the delta), so recomputing them is cheap.
-    """
-    ids = customers.select("customer_id").distinct()
-    return F.broadcast(ids) if ids.count() <= limit else None
-
-
-def restrict_to_keys(star: dict[str, DataFrame], customers: DataFrame,
-                     broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def restrict_to_keys(star: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
     """Every line of the given customers, of any period and stamp, each once."""
-    keys = _broadcast_keys(customers, broadcast_limit)
-    if keys is None:
-        lines = report.measure_lines(star).join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    else:
-        lines = report.measure_lines(star, customers=keys)
-    return lines.join(star["d_customer"].select("customer_id"), "customer_id", "left_semi") \
-        .select("order_id", "customer_id", "report_period")
+    known = customers.join(star["d_customer"].select("customer_id"), "customer_id", "left_semi")
+    return report.measure_lines(star, customers=_written_keys(known)).select("order_id", "customer_id", "report_period")
 
 
-def report_for_customers(star: dict[str, DataFrame], customers: DataFrame,
-                         broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def report_for_customers(star: dict[str, DataFrame], customers: DataFrame, **options) -> DataFrame:
     """The unrounded report of some customers over their full history.
 
-    A touched set of checked, bounded size is broadcast and filters the facts
-    before any join or shuffle.  A larger set is not broadcast: the report is
-    then aggregated over the whole star, whose partial aggregation is
-    skew-safe, and filtered afterwards.  Filtering through a shuffled semi
-    join would hand each customer's full history to one task.
+    The ids filter the facts before any other join.  Their number does not
+    change the plan: adaptive execution broadcasts them while they are small,
+    and otherwise shuffles both sides and splits heavy customers.  ``options``
+    are those of :func:`report.report_raw`.
     """
-    keys = _broadcast_keys(customers, broadcast_limit)
-    if keys is None:
-        return report.report_raw(star).join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    lines = report.measure_lines(star, customers=keys)
-    attrs = report.customer_attributes(star).join(keys, "customer_id", "left_semi")
-    return report.report_raw(star, lines=lines, customers=attrs)
+    keys_ = _written_keys(customers)
+    lines = report.measure_lines(star, customers=keys_)
+    attrs = report.customer_attributes(star).join(keys_, "customer_id", "left_semi")
+    return report.report_raw(star, lines=lines, customers=attrs, **options)
 
 
 def mart_valid(raw: DataFrame) -> DataFrame:
@@ -207,13 +187,33 @@ def mart_quarantine(raw: DataFrame) -> DataFrame:
     return raw.where(checks.any_null(list(REQUIRED_RAW.values())))
 
 
-def check_widths(raw: DataFrame) -> None:
-    """Fail before any write when a value does not fit its declared decimal."""
-    failed = raw.agg(*[F.count_if(~C.fits_decimal(F.col(src), p, s)).alias(name)
-                       for name, (src, p, s) in report.DECIMAL_OUTPUTS.items()]).first().asDict()
-    wide = {k: v for k, v in failed.items() if v}
+def write_checked(raw: DataFrame, location: str) -> DataFrame:
+    """Write an unrounded report as an intermediate table, and return it.
+
+    The same pass counts the values that do not fit their declared decimals;
+    any such value is an error, raised before a mart is written.
+    """
+    seen = Observation("widths")
+    counts = [F.count_if(~C.fits_decimal(F.col(src), p, s)).alias(name) for name, (src, p, s) in report.DECIMAL_OUTPUTS.items()]
+    written = tables.materialize(raw.observe(seen, *counts), location)
+    wide = {k: v for k, v in seen.get.items() if v}
     if wide:
         raise ValueError(f"report values too wide for the mart's decimals: {wide}")
+    return written
+
+
+def quarantine_violations(raw: DataFrame, out: tables.Warehouse) -> DataFrame:
+    """Check an unrounded report against the mart's rules before a write.
+
+    Writes the report, its violations and the rows that break a rule (unrounded,
+    as ``quarantine``) under ``out``; returns the violations, one row per report row and rule.
+    """
+    rows = tables.materialize(raw, out.path("report"))
+    found = tables.materialize(checks.rule_violations(rows, schemas.MART_KEY, REQUIRED_RAW, report.DECIMAL_OUTPUTS), out.path("violations"))
+    broken = found.select(*schemas.MART_KEY).distinct().alias("b")
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"b.{k}")) for k in schemas.MART_KEY]
+    tables.materialize(rows.alias("r").join(broken, same, "left_semi"), out.path("quarantine"))
+    return found
 
 
 def report_new_customers(star: dict[str, DataFrame], delta: DataFrame, mart: DataFrame) -> DataFrame:
@@ -234,6 +234,16 @@ def apply_mart_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
                              schemas.MART_KEY, "id")
 
 
+def write_mart_changes(mart: DataFrame, changes: DataFrame, out: tables.Warehouse) -> DataFrame:
+    """Check the changes against the mart's rules, then write the mart after :func:`apply_mart_changes`.
+
+    A NULL in a required column or a repeated customer-month is an error, and no mart is written.
+    """
+    changes = tables.materialize(changes, out.path("changes"))
+    checks.enforce_schema(changes, schemas.MART_KEY, {c: c for c in REQUIRED}, {})
+    return tables.materialize(apply_mart_changes(mart, changes), out.path(MART_TABLE))
+
+
 def update_mart_rows(mart: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite known customer-months with recomputed values; never insert."""
     cols = [c for c in schemas.REPORT_COLUMNS if c not in schemas.MART_KEY]
@@ -284,6 +294,11 @@ def _newest_stamp(raw: DataFrame) -> DataFrame:
 
 
 def first_mart_build(spark: SparkSession, star_wh: tables.Warehouse, out: tables.Warehouse) -> DataFrame:
+    """:func:`build_mart` over the star in a warehouse folder."""
+    return build_mart(spark, tables.read_star(spark, star_wh), out)
+
+
+def build_mart(spark: SparkSession, star: dict[str, DataFrame], out: tables.Warehouse) -> DataFrame:
     """Build the mart from scratch over the whole star.
 
     Writes under ``out``: empty typed mart and log (the reset), then the mart
@@ -292,9 +307,7 @@ def first_mart_build(spark: SparkSession, star_wh: tables.Warehouse, out: tables
     the newest stamp of any line.  Fails before writing the mart if a value is
     too wide for its declared decimal.
     """
-    star = tables.read_star(spark, star_wh)
-    raw = tables.reliable_checkpoint(report.report_raw(star))
-    check_widths(raw)
+    raw = write_checked(report.report_raw(star), f"{tables.new_run_location(spark, 'report')}/report.parquet")
     init = tables.init_mart(spark, out.sub("init").root)
     empty_mart = spark.read.parquet(init.path(MART_TABLE))
     empty_log = tables.read_log(spark, init.path("load_log"))
@@ -308,25 +321,29 @@ def first_mart_build(spark: SparkSession, star_wh: tables.Warehouse, out: tables
 
 
 def refresh_mart(spark: SparkSession, star_wh: tables.Warehouse, mart_location: str, log_location: str,
-                 out: tables.Warehouse) -> DataFrame:
+                 out: tables.Warehouse, category_scope: str = "period", dated_mark: dt.datetime | None = None) -> DataFrame:
     """One incremental cycle; writes delta, mart, quarantine and log under ``out``.
 
     The mart, ids aside, equals a full rebuild over the current star; rows of
-    customers without changes keep their values and ids.
+    customers without changes keep their values and ids.  ``category_scope`` is
+    that of :func:`report.report_raw` and must be the same in every refresh of a
+    mart.  With ``dated_mark``, the current time, marks are read and logged as
+    dates (see :func:`advance_watermark_daily`).
     """
     star = tables.read_star(spark, star_wh)
     log = tables.read_log(spark, log_location)
-    mark = latest_mark(log)
+    mark = mark_value(log) if dated_mark else latest_mark(log)
     delta = tables.materialize(delta_lines(star, mark), out.path("delta"))
     if not (tables.is_complete(spark, out.path(MART_TABLE)) and tables.is_complete(spark, out.path("quarantine"))):
         mart = spark.read.parquet(mart_location)
         touched = touched_customers(delta)
-        raw = tables.reliable_checkpoint(report_for_customers(star, touched))
-        check_widths(raw)
+        raw = write_checked(report_for_customers(star, touched, category_scope=category_scope),
+                            f"{tables.new_run_location(spark, 'report')}/report.parquet")
         changes = report.finalize_report(mart_valid(raw))
         tables.materialize_all([(replace_customers(mart, changes, touched), out.path(MART_TABLE)),
                                 (report.finalize_report(mart_quarantine(raw)), out.path("quarantine"))])
-    tables.materialize(advance_watermark(log, delta), out.path("load_log"))
+    advanced = advance_watermark_daily(log, delta, dated_mark) if dated_mark else advance_watermark(log, delta)
+    tables.materialize(advanced, out.path("load_log"))
     return spark.read.parquet(out.path(MART_TABLE))
 
 

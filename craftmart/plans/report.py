@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from craftmart import schemas
@@ -37,24 +37,20 @@ def _facts(star: dict[str, DataFrame], customers: DataFrame | None = None) -> Da
         F.col("load_dttm").alias("order_load_dttm"),
     )
     if customers is not None:
-        fact = fact.join(customers, "customer_id", "left_semi")
+        # The second key undoes the grouping by customer that a shuffled semi join leaves.  It lets adaptive
+        # execution split a heavy customer in that join, and keeps the later aggregation partial on the map side.
+        fact = fact.join(customers, "customer_id", "left_semi").repartition("order_id")
     return fact
 
 
-def measure_lines(star: dict[str, DataFrame], customers: DataFrame | None = None,
-                  created_from: dt.date | None = None, created_until: dt.date | None = None) -> DataFrame:
+def measure_lines(star: dict[str, DataFrame], customers: DataFrame | None = None) -> DataFrame:
     """Order lines without customer attributes: facts with product price and type,
     restricted to facts whose craftsman exists, plus days, period and stamps.
 
     ``customers`` optionally limits the facts to some distinct customer ids (a
-    semi join, applied before any other join).  ``created_from``/``created_until`` bound the
-    creation date so that a one-month report reads only that month's facts.
+    semi join, applied before any other join).
     """
     fact = _facts(star, customers)
-    if created_from is not None:
-        fact = fact.where(F.col("order_created_date") >= F.lit(created_from))
-    if created_until is not None:
-        fact = fact.where(F.col("order_created_date") < F.lit(created_until))
     products = star["d_product"].select(
         "product_id", "product_price", "product_type", F.col("load_dttm").alias("products_load_dttm"))
     craftsmen = star["d_craftsman"].select("craftsman_id", F.col("load_dttm").alias("craftsman_load_dttm"))
@@ -253,6 +249,39 @@ def customer_report_literal(star: dict[str, DataFrame]) -> DataFrame:
     return finalize_report(kept.select(*RAW_COLUMNS))
 
 
+def craftsman_report(star: dict[str, DataFrame]) -> DataFrame:
+    """Each craftsman's months: sales, the platform's fee, customers reached, completion time and best category.
+
+    The measures combine partially on the map side; the craftsman's name joins the aggregated rows.
+    """
+    key = ["craftsman_id", "report_period"]
+    m = _with_customer_exists(measure_lines(star), star).groupBy(*key).agg(
+        F.sum("product_price").alias("sales"), F.count(F.lit(1)).alias("count_order"), F.count_distinct("customer_id").alias("count_customer"),
+        F.median("days").alias("median_days"), F.mode("product_type", True).alias("top_product_category"),
+        F.count_if(F.col("order_status") == "done").alias("count_order_done"), F.count_if(F.col("order_status") != "done").alias("count_order_not_done"))
+    return m.join(star["d_craftsman"].select("craftsman_id", *schemas.CRAFTSMAN_KEY), "craftsman_id").select(
+        *key, *schemas.CRAFTSMAN_KEY, C.checked_decimal(F.col("sales"), 15, 2, "total_sales").alias("total_sales"),
+        C.checked_decimal(C.platform_fee(F.col("sales")), 15, 2, "platform_money").alias("platform_money"), "count_order", "count_customer",
+        C.checked_decimal(F.col("median_days"), 10, 1, "median_time_order_completed").alias("median_time_order_completed"),
+        "top_product_category", "count_order_done", "count_order_not_done")
+
+
+def customer_cohorts(star: dict[str, DataFrame]) -> DataFrame:
+    """How many customers of each month of first orders come back in each later month, and what they spend.
+
+    Lines are summed per customer and month first, so the window over a customer holds one row per month.
+    """
+    lines = measure_lines(star).where("order_created_date is not null")
+    months = _with_customer_exists(lines.groupBy(*KEY).agg(F.sum("product_price").alias("money"), F.count(F.lit(1)).alias("n")), star)
+    months = months.withColumn("cohort", F.min("report_period").over(Window.partitionBy("customer_id")))
+    size = months.where("report_period = cohort").groupBy("cohort").agg(F.count(F.lit(1)).alias("n_cohort"))
+    active = months.groupBy("cohort", "report_period").agg(
+        F.count(F.lit(1)).alias("n_active"), F.sum("n").alias("count_order"), F.sum("money").cast("decimal(25,2)").alias("customer_money"))
+    first_day = lambda c: F.to_date(F.concat(c, F.lit("-01")))
+    since = F.months_between(first_day("report_period"), first_day("cohort")).cast("int")
+    return active.join(size, "cohort").select("cohort", "report_period", since.alias("months_since"), "n_cohort", "n_active", "count_order", "customer_money")
+
+
 # ---------------------------------------------------------------------------
 # Parts of the report, each over all lines of the star.  Facts of unknown
 # customers are dropped after a map-side-combined aggregation, never by a

@@ -41,8 +41,13 @@ AND avg_price_order IS NOT NULL AND top_product_category IS NOT NULL AND top_cra
 AND report_period IS NOT NULL"""
 
 
-def report_ctes(src: str, name: str) -> str:
-    """CTEs computing the report over relation ``src`` (order-line columns) as ``name``."""
+def report_ctes(src: str, name: str, all_months: bool = False) -> str:
+    """CTEs computing the report over relation ``src`` (order-line columns) as ``name``.
+
+    The favourite category is that of the month, or with ``all_months`` the customer's over all months.
+    """
+    scope = "customer_id" if all_months else "customer_id, report_period"
+    same_month = "" if all_months else "AND t.report_period IS NOT DISTINCT FROM m.report_period"
     return f"""
 {name}_measures AS (
   SELECT customer_id, report_period,
@@ -56,11 +61,10 @@ def report_ctes(src: str, name: str) -> str:
   FROM {src} GROUP BY customer_id, report_period
 ),
 {name}_cat AS (
-  SELECT customer_id, report_period, product_type,
-         row_number() OVER (PARTITION BY customer_id, report_period
-                            ORDER BY COUNT(*) DESC, product_type) AS rn
+  SELECT {scope}, product_type,
+         row_number() OVER (PARTITION BY {scope} ORDER BY COUNT(*) DESC, product_type) AS rn
   FROM {src} WHERE product_type IS NOT NULL
-  GROUP BY customer_id, report_period, product_type
+  GROUP BY {scope}, product_type
 ),
 {name}_craft AS (
   SELECT customer_id, craftsman_id,
@@ -85,8 +89,7 @@ def report_ctes(src: str, name: str) -> str:
   FROM {name}_measures m
   JOIN {name}_people c ON c.customer_id = m.customer_id
   JOIN {name}_craft k ON k.customer_id = m.customer_id AND k.rn = 1
-  LEFT JOIN {name}_cat t ON t.customer_id = m.customer_id AND t.report_period IS NOT DISTINCT FROM m.report_period
-                        AND t.rn = 1
+  LEFT JOIN {name}_cat t ON t.customer_id = m.customer_id {same_month} AND t.rn = 1
 )"""
 
 
@@ -216,3 +219,27 @@ rules AS (
   ]) AS rule FROM raw
 )
 SELECT customer_id, report_period, rule FROM rules WHERE rule IS NOT NULL"""
+
+CRAFTSMAN_REPORT_SQL = "WITH " + ORDER_LINES_CTE + """,
+types AS (SELECT craftsman_id, report_period, product_type, COUNT(*) AS n FROM lines WHERE product_type IS NOT NULL GROUP BY ALL),
+best AS (SELECT craftsman_id, report_period, product_type FROM types
+         QUALIFY row_number() OVER (PARTITION BY craftsman_id, report_period ORDER BY n DESC, product_type) = 1),
+months AS (
+  SELECT craftsman_id, report_period, SUM(product_price) AS sales, COUNT(*) AS n, COUNT(DISTINCT customer_id) AS people, median(days) AS days,
+         COUNT(*) FILTER (WHERE order_status = 'done') AS done, COUNT(*) FILTER (WHERE order_status <> 'done') AS not_done
+  FROM lines GROUP BY craftsman_id, report_period
+)
+SELECT m.craftsman_id, m.report_period, k.craftsman_name, k.craftsman_email, CAST(m.sales AS DECIMAL(15,2)) AS total_sales,
+       CAST(ROUND(m.sales * 0.1, 2) AS DECIMAL(15,2)) AS platform_money, m.n AS count_order, m.people AS count_customer,
+       CAST(m.days AS DECIMAL(10,1)) AS median_time_order_completed, b.product_type AS top_product_category,
+       m.done AS count_order_done, m.not_done AS count_order_not_done
+FROM months m JOIN d_craftsman k USING (craftsman_id)
+LEFT JOIN best b ON b.craftsman_id = m.craftsman_id AND b.report_period IS NOT DISTINCT FROM m.report_period"""
+
+CUSTOMER_COHORTS_SQL = "WITH " + ORDER_LINES_CTE + """,
+dated AS (SELECT *, MIN(report_period) OVER (PARTITION BY customer_id) AS cohort FROM lines WHERE report_period IS NOT NULL),
+sizes AS (SELECT cohort, COUNT(DISTINCT customer_id) AS n_cohort FROM dated GROUP BY cohort)
+SELECT cohort, report_period,
+       CAST(date_diff('month', CAST(cohort || '-01' AS DATE), CAST(report_period || '-01' AS DATE)) AS INTEGER) AS months_since,
+       n_cohort, COUNT(DISTINCT customer_id) AS n_active, COUNT(*) AS count_order, CAST(SUM(product_price) AS DECIMAL(25,2)) AS customer_money
+FROM dated JOIN sizes USING (cohort) GROUP BY cohort, report_period, n_cohort"""

@@ -5,8 +5,8 @@ Order of a load (one run time ``run_ts`` stamps everything):
 1. stage both extracts without exact copies;
 2. merge the three dimensions on their natural keys, rejecting NULL keys and
    keys whose batch rows disagree, and write them;
-3. resolve each source order to warehouse ids through the merged dimensions,
-   rejecting orders whose customer, craftsman or product is rejected;
+3. resolve each source order to warehouse ids through key maps written from the
+   merged dimensions, rejecting orders whose customer, craftsman or product is rejected;
 4. merge the distinct resolved orders into ``f_order`` on the six business
    columns, and write it, with the rejected source rows in a quarantine table.
 
@@ -38,43 +38,26 @@ DIMENSIONS = {
 }
 
 
-def _dimension_columns(entity: str) -> list[str]:
-    table = DIMENSIONS[entity][0]
-    return [f.name for f in schemas.STAR_SCHEMAS[table].fields if f.name not in (DIMENSIONS[entity][1], "load_dttm")]
-
-
 def staged_dimension(entity: str, source: DataFrame) -> DataFrame:
-    """The distinct attribute rows of one dimension named in a source extract."""
-    return source.select(*_dimension_columns(entity)).distinct()
+    """The natural keys of one dimension in a source extract (see :func:`staging.stage_keys`)."""
+    _, _, key, attrs, _ = DIMENSIONS[entity]
+    return staging.stage_keys(source, key, attrs)
 
 
-def merge_dimension(entity: str, dim: DataFrame, source: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
-    """Merge one dimension: returns ``(next dimension, rejected keys)``.
+def merge_dimension(entity: str, dim: DataFrame, staged: DataFrame, run_ts) -> DataFrame:
+    """The next version of one dimension, from its staged keys.
 
     Known keys overwrite their attributes (NULLs included) and are re-stamped
-    even when nothing changed; new keys are inserted with fresh ids.
+    even when nothing changed; new keys are inserted with fresh ids; rejected
+    keys are left out.  ``staged`` is used several times, so pass a written table.
     """
     _, id_col, key, attrs, _ = DIMENSIONS[entity]
-    accepted, rejected = staging.split_staged_keys(staged_dimension(entity, source), key)
-    nxt = merge.upsert(dim, accepted, key, attrs, id_col, stamp=stamp_literal(run_ts), order_by=key)
-    return nxt, rejected
-
-
-def upsert_customers(dim: DataFrame, src_customers: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
-    return merge_dimension("customer", dim, src_customers, run_ts)
-
-
-def upsert_craftsmen(dim: DataFrame, src_orders: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
-    return merge_dimension("craftsman", dim, src_orders, run_ts)
-
-
-def upsert_products(dim: DataFrame, src_orders: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
-    return merge_dimension("product", dim, src_orders, run_ts)
+    return merge.upsert(dim, staged.where("reason is null"), key, attrs, id_col, stamp=stamp_literal(run_ts), order_by=key)
 
 
 def new_customer_keys(dim: DataFrame, src_customers: DataFrame) -> DataFrame:
     """The customer keys a load would insert, with the ids they would get."""
-    accepted, _ = staging.split_staged_keys(staged_dimension("customer", src_customers), schemas.CUSTOMER_KEY)
+    accepted = staged_dimension("customer", src_customers).where("reason is null")
     fresh = accepted.select(*schemas.CUSTOMER_KEY).join(dim.select(*schemas.CUSTOMER_KEY), schemas.CUSTOMER_KEY, "left_anti")
     ids = merge.assign_surrogate_keys(fresh, dim, "customer_id", schemas.CUSTOMER_KEY)
     return ids.select("customer_id", *schemas.CUSTOMER_KEY)
@@ -85,15 +68,40 @@ def conflicting_natural_keys(src_customers: DataFrame, src_orders: DataFrame) ->
     parts = []
     for entity, source in (("customer", src_customers), ("craftsman", src_orders), ("product", src_orders)):
         key = DIMENSIONS[entity][2]
-        _, rejected = staging.split_staged_keys(staged_dimension(entity, source), key)
-        conflicts = rejected.where(F.col("reason") == "conflict")
-        parts.append(conflicts.select(
+        parts.append(staged_dimension(entity, source).where("reason = 'conflict'").select(
             F.lit(entity).alias("entity"), F.col(key[0]).alias("key_name"), F.col(key[1]).alias("key_detail"),
-            (F.col(key[2]) if len(key) > 2 else F.lit(None)).cast("decimal(15,2)").alias("key_price"),
-            F.col("n_variants").cast("bigint").alias("n_variants")))
+            (F.col(key[2]) if len(key) > 2 else F.lit(None)).cast("decimal(15,2)").alias("key_price"), "n_variants"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def overwritten_values(entity: str, dim: DataFrame, staged: DataFrame, run_ts) -> DataFrame:
+    """The values that :func:`merge_dimension` replaces by different ones, one row per dimension row and column.
+
+    Putting ``old_value`` back restores the dimension's earlier rows, stamps aside.
+    """
+    table, id_col, key, attrs, _ = DIMENSIONS[entity]
+    new = staged.where("reason is null").select(*key, *[F.col(c).alias(f"new_{c}") for c in attrs])
+    changes = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"new_{c}")), F.struct(
+        F.lit(c).alias("column_name"), F.col(c).cast("string").alias("old_value"), F.col(f"new_{c}").cast("string").alias("new_value")))
+        for c in attrs])
+    return (dim.join(new, key).select(F.lit(table).alias("table_name"), F.col(id_col).alias("row_id"), F.explode(F.array_compact(changes)).alias("c"))
+            .select("table_name", "row_id", "c.*", stamp_literal(run_ts).alias("changed_at")))
+
+
+def near_match_customers(src_customers: DataFrame, dim: DataFrame) -> DataFrame:
+    """New source customers whom the warehouse has under another spelling, with the warehouse ids.
+
+    Spellings agree when only spaces at either end of name and e-mail, or the case of A to Z in the
+    e-mail, differ.  Keys that equal a warehouse row exactly are not new.
+    """
+    key = schemas.CUSTOMER_KEY
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    spelling = [F.trim("customer_name").alias("_name"), F.translate(F.trim("customer_email"), upper, upper.lower()).alias("_email")]
+    fresh = src_customers.select(*key).distinct().join(dim.select(*key), key, "left_anti")
+    return (fresh.select(*key, *spelling).join(dim.select("customer_id", *spelling), ["_name", "_email"])
+            .select(*key, "customer_id"))
+
+
 # ---------------------------------------------------------------------------
 # Resolving source orders
 
@@ -110,6 +118,20 @@ def _min_id_by_key(dim: DataFrame, key: list[str], id_col: str) -> DataFrame:
     return dim.where(~key_has_null(key)).groupBy(*key).agg(F.min(id_col).alias(id_col))
 
 
+def key_map(entity: str, dim: DataFrame | None, staged: DataFrame) -> DataFrame:
+    """Each staged natural key without NULLs: ``*key, <id>, rejected``.
+
+    The id is the smallest of the dimension's rows with that key (NULL for none, or without
+    ``dim``).  Write the map before joining orders to it: then nothing stands between the shuffle
+    and the join, and adaptive execution can split the orders of a popular maker or product.
+    """
+    _, id_col, key, _, _ = DIMENSIONS[entity]
+    rows = staged.where(~key_has_null(key)).select(*key, F.col("reason").isNotNull().alias("rejected"))
+    if dim is None:
+        return rows.withColumn(id_col, F.lit(None).cast("long"))
+    return rows.join(_min_id_by_key(dim, key, id_col), key, "left")
+
+
 def resolve_order_keys(src_orders: DataFrame, src_customers: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Source orders with warehouse ids from the dimensions as they stand, without merging.
 
@@ -117,20 +139,13 @@ def resolve_order_keys(src_orders: DataFrame, src_customers: DataFrame, dims: di
     three dimensions: the six business columns.  A source customer id whose rows
     name several people takes the smallest resolved customer id.
     """
-    cust_ids = _min_id_by_key(dims["d_customer"], schemas.CUSTOMER_KEY, "customer_id")
-    src_map = (src_customers.select("customer_id", *schemas.CUSTOMER_KEY).distinct()
-               .withColumnRenamed("customer_id", "src_customer_id")
-               .join(cust_ids, schemas.CUSTOMER_KEY)
-               .groupBy("src_customer_id").agg(F.min("customer_id").alias("customer_id")))
-    return _attach_ids(src_orders.withColumnRenamed("customer_id", "src_customer_id"), src_map, dims)
-
-
-def _attach_ids(orders: DataFrame, src_map: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    craft_ids = _min_id_by_key(dims["d_craftsman"], schemas.CRAFTSMAN_KEY, "craftsman_id")
-    prod_ids = _min_id_by_key(dims["d_product"], schemas.PRODUCT_KEY, "product_id")
-    return (orders.join(src_map, "src_customer_id")
-            .join(craft_ids, schemas.CRAFTSMAN_KEY)
-            .join(prod_ids, schemas.PRODUCT_KEY)
+    ids = {entity: tables.reliable_checkpoint(_min_id_by_key(dims[table], key, id_col))
+           for entity, (table, id_col, key, _, _) in DIMENSIONS.items()}
+    people = tables.reliable_checkpoint(
+        src_customers.select(F.col("customer_id").alias("src_customer_id"), *schemas.CUSTOMER_KEY).distinct()
+        .join(ids["customer"], schemas.CUSTOMER_KEY).groupBy("src_customer_id").agg(F.min("customer_id").alias("customer_id")))
+    return (src_orders.withColumnRenamed("customer_id", "src_customer_id").join(people, "src_customer_id")
+            .join(ids["craftsman"], schemas.CRAFTSMAN_KEY).join(ids["product"], schemas.PRODUCT_KEY)
             .select(*schemas.FACT_BUSINESS_KEY))
 
 
@@ -140,105 +155,93 @@ def resolved_order_counts(src_orders: DataFrame, src_customers: DataFrame, dims:
             .groupBy(*schemas.FACT_BUSINESS_KEY).agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def source_customer_status(src_customers: DataFrame) -> DataFrame:
-    """Per source customer id: the person that its accepted rows name, whether they
-    name several (ambiguous), and whether every row of the id is rejected."""
-    staged = staged_dimension("customer", src_customers)
-    _, rejected = staging.split_staged_keys(staged, schemas.CUSTOMER_KEY)
-    rejected_keys = rejected.select(*schemas.CUSTOMER_KEY).withColumn("_rejected", F.lit(True))
-    rows = src_customers.select("customer_id", *schemas.CUSTOMER_KEY).distinct().alias("r")
-    on = [F.col(f"r.{k}") == F.col(f"x.{k}") for k in schemas.CUSTOMER_KEY]
-    flagged = rows.join(rejected_keys.alias("x"), on, "left").select(
-        F.col("r.customer_id").alias("customer_id"), *[F.col(f"r.{k}").alias(k) for k in schemas.CUSTOMER_KEY],
-        (F.col("_rejected").isNotNull() | key_has_null([f"r.{k}" for k in schemas.CUSTOMER_KEY])).alias("_rejected"))
-    return flagged.groupBy(F.col("customer_id").alias("src_customer_id")).agg(
-        F.count_if(~F.col("_rejected")).alias("n_people"),
-        F.min(F.when(~F.col("_rejected"), F.struct(*schemas.CUSTOMER_KEY))).alias("person"),
-        F.min(F.col("_rejected").cast("int")).alias("all_rejected"),
-    ).select("src_customer_id", (F.col("n_people") > 1).alias("ambiguous"),
-             (F.col("all_rejected") == 1).alias("customer_rejected"),
-             F.col("person.customer_name").alias("customer_name"),
-             F.col("person.customer_email").alias("customer_email"))
+def source_people(src_customers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Whom each source customer id names, by the customers' :func:`key_map`.
+
+    Returns ``src_customer_id, customer_id, person, ambiguous_customer, customer_rejected``: the smallest
+    warehouse id and key among the id's accepted rows, whether these name several people, and
+    whether the id has no accepted row.
+    """
+    rows = src_customers.select(F.col("customer_id").alias("src_customer_id"), *schemas.CUSTOMER_KEY).distinct()
+    accepted = ~F.coalesce("rejected", F.lit(True))
+    return (rows.join(customers, schemas.CUSTOMER_KEY, "left").groupBy("src_customer_id").agg(
+        F.min(F.when(accepted, F.col("customer_id"))).alias("customer_id"),
+        F.min(F.when(accepted, F.struct(*schemas.CUSTOMER_KEY))).alias("person"),
+        F.count_if(accepted).alias("_people"))
+        .select("src_customer_id", "customer_id", "person", (F.col("_people") > 1).alias("ambiguous_customer"),
+                (F.col("_people") == 0).alias("customer_rejected")))
 
 
 ORDER_REASONS = ["unknown_customer", "customer_rejected", "ambiguous_customer", "null_key",
                  "craftsman_conflict", "product_conflict"]
 
 
-def order_rejections(src_orders: DataFrame, src_customers: DataFrame) -> DataFrame:
-    """Distinct source order rows with a boolean column per rejection reason."""
-    orders = src_orders.distinct()
-    status = source_customer_status(src_customers)
-    conflicts = {}
-    for entity in ("craftsman", "product"):
-        key = DIMENSIONS[entity][2]
-        _, rejected = staging.split_staged_keys(staged_dimension(entity, src_orders), key)
-        conflicts[entity] = rejected.where(F.col("reason") == "conflict").select(*key).withColumn(f"_{entity}_conflict", F.lit(True))
-    o = orders.withColumnRenamed("customer_id", "src_customer_id")
-    o = o.join(status.drop(*schemas.CUSTOMER_KEY).withColumn("_known", F.lit(True)), "src_customer_id", "left")
-    for entity in ("craftsman", "product"):
-        o = o.join(conflicts[entity], DIMENSIONS[entity][2], "left")
+def judged_orders(src_orders: DataFrame, people: DataFrame, craftsmen: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct source orders with their warehouse ids and a boolean column per rejection reason.
+
+    ``people`` is from :func:`source_people`, the other two are :func:`key_map` tables.
+    """
+    o = src_orders.distinct().withColumnRenamed("customer_id", "src_customer_id")
+    o = o.join(people.withColumn("_known", F.lit(True)), "src_customer_id", "left")
+    for entity, keys in (("craftsman", craftsmen), ("product", products)):
+        o = o.join(keys.withColumnRenamed("rejected", f"_{entity}"), DIMENSIONS[entity][2], "left")
+    flag = lambda name: F.coalesce(name, F.lit(False))
     return o.select(
-        *[F.col(c) for c in ORDER_COLUMNS if c != "customer_id"], F.col("src_customer_id"),
-        F.col("_known").isNull().alias("unknown_customer"),
-        F.coalesce(F.col("customer_rejected"), F.lit(False)).alias("customer_rejected"),
-        F.coalesce(F.col("ambiguous"), F.lit(False)).alias("ambiguous_customer"),
+        "src_customer_id", *[c for c in ORDER_COLUMNS if c != "customer_id"], "customer_id", "craftsman_id", "product_id", "person",
+        F.col("_known").isNull().alias("unknown_customer"), flag("customer_rejected").alias("customer_rejected"),
+        flag("ambiguous_customer").alias("ambiguous_customer"),
         (key_has_null(schemas.CRAFTSMAN_KEY) | key_has_null(schemas.PRODUCT_KEY)).alias("null_key"),
-        F.coalesce(F.col("_craftsman_conflict"), F.lit(False)).alias("craftsman_conflict"),
-        F.coalesce(F.col("_product_conflict"), F.lit(False)).alias("product_conflict"),
-    )
+        flag("_craftsman").alias("craftsman_conflict"), flag("_product").alias("product_conflict"))
+
 
+def any_reason(reasons: list[str] = ORDER_REASONS):
+    return F.greatest(*[F.col(r) for r in reasons])
 
-def customer_rejections(src_customers: DataFrame) -> DataFrame:
+
+def judged_customers(src_customers: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct source customer rows with their rejection reason flags."""
-    rows = src_customers.distinct()
-    _, rejected = staging.split_staged_keys(staged_dimension("customer", src_customers), schemas.CUSTOMER_KEY)
-    conflict = rejected.where(F.col("reason") == "conflict").select(*schemas.CUSTOMER_KEY).withColumn("_conflict", F.lit(True))
-    return rows.join(conflict, schemas.CUSTOMER_KEY, "left").select(
-        *schemas.CUSTOMER_COLUMNS,
-        key_has_null(schemas.CUSTOMER_KEY).alias("null_key"),
-        F.coalesce(F.col("_conflict"), F.lit(False)).alias("conflict"))
+    return src_customers.distinct().join(customers.select(*schemas.CUSTOMER_KEY, "rejected"), schemas.CUSTOMER_KEY, "left").select(
+        *schemas.CUSTOMER_COLUMNS, key_has_null(schemas.CUSTOMER_KEY).alias("null_key"),
+        F.coalesce("rejected", F.lit(False)).alias("conflict"))
+
+
+def quarantine_rows(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rejected source rows, once per reason: ``source, reason, row`` (the row as JSON).
+
+    Takes the tables of :func:`judged_customers` and :func:`judged_orders`.
+    """
+    order_cols = [F.col("src_customer_id").alias("customer_id"), *[F.col(c) for c in ORDER_COLUMNS if c != "customer_id"]]
+    parts = [rows.select(F.lit(source).alias("source"), F.explode(F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in reasons]))).alias("reason"),
+                         F.to_json(F.struct(*cols)).alias("row"))
+             for source, rows, reasons, cols in (("customers", customers, ["null_key", "conflict"], schemas.CUSTOMER_COLUMNS),
+                                                 ("orders", orders, ORDER_REASONS, order_cols))]
+    return parts[0].unionByName(parts[1])
+
+
+def quarantined_orders(quarantine: DataFrame) -> DataFrame:
+    """The distinct source orders in a quarantine table, as they were delivered."""
+    row = F.from_json("row", schemas.SRC_CRAFT_ORDERS)
+    return quarantine.where("source = 'orders'").select("row").distinct().select(row.alias("o")).select("o.*")
+
+
+def _unwritten_maps(sources: dict[str, DataFrame], star: dict[str, DataFrame] | None = None) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Staged keys and key maps of every dimension, computed on the way (for reports that write nothing)."""
+    staged = {e: staged_dimension(e, sources[d[4]]) for e, d in DIMENSIONS.items()}
+    return staged, {e: key_map(e, star[d[0]] if star else None, staged[e]) for e, d in DIMENSIONS.items()}
 
 
 def rejected_source_rows(src_customers: DataFrame, src_orders: DataFrame) -> DataFrame:
     """Distinct source rows a load would not integrate, counted per extract and reason."""
-    cust = customer_rejections(src_customers)
-    orders = order_rejections(src_orders, src_customers)
-    c = cust.select(F.explode(F.array(*[F.when(F.col(r), F.lit(r)) for r in ("null_key", "conflict")])).alias("reason")) \
-        .where(F.col("reason").isNotNull()).withColumn("source", F.lit("customers"))
-    o = orders.select(F.explode(F.array(*[F.when(F.col(r), F.lit(r)) for r in ORDER_REASONS])).alias("reason")) \
-        .where(F.col("reason").isNotNull()).withColumn("source", F.lit("orders"))
-    return c.unionByName(o).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
-
+    _, keys = _unwritten_maps({"src_customers": src_customers, "src_craft_orders": src_orders})
+    orders = judged_orders(src_orders, source_people(src_customers, keys["customer"]), keys["craftsman"], keys["product"])
+    return (quarantine_rows(judged_customers(src_customers, keys["customer"]), orders)
+            .groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
 
-def quarantine_rows(src_customers: DataFrame, src_orders: DataFrame, flags: DataFrame | None = None) -> DataFrame:
-    """Rejected source rows with their reasons, as one table: extract, reason and the row as JSON.
 
-    ``flags`` are the order rejection flags when already computed.
-    """
-    cust = customer_rejections(src_customers)
-    orders = flags if flags is not None else order_rejections(src_orders, src_customers)
-    c = cust.select(F.lit("customers").alias("source"),
-                    F.explode(F.array(*[F.when(F.col(r), F.lit(r)) for r in ("null_key", "conflict")])).alias("reason"),
-                    F.to_json(F.struct(*schemas.CUSTOMER_COLUMNS)).alias("row"))
-    order_cols = [F.col("src_customer_id").alias("customer_id")] + [F.col(c) for c in ORDER_COLUMNS if c != "customer_id"]
-    o = orders.select(F.lit("orders").alias("source"),
-                      F.explode(F.array(*[F.when(F.col(r), F.lit(r)) for r in ORDER_REASONS])).alias("reason"),
-                      F.to_json(F.struct(*order_cols)).alias("row"))
-    return c.unionByName(o).where(F.col("reason").isNotNull())
-
-
-def staged_order_facts(src_orders: DataFrame, src_customers: DataFrame, merged: dict[str, DataFrame],
-                       flags: DataFrame | None = None) -> DataFrame:
-    """Distinct accepted source orders resolved against merged dimensions (six columns, NULL equal to NULL)."""
-    if flags is None:
-        flags = order_rejections(src_orders, src_customers)
-    ok = flags.where(~F.greatest(*[F.col(r) for r in ORDER_REASONS]))
-    status = source_customer_status(src_customers)
-    cust_ids = _min_id_by_key(merged["d_customer"], schemas.CUSTOMER_KEY, "customer_id")
-    src_map = status.select("src_customer_id", *schemas.CUSTOMER_KEY).join(cust_ids, schemas.CUSTOMER_KEY) \
-        .select("src_customer_id", "customer_id")
-    return _attach_ids(ok, src_map, merged).distinct()
+def staged_order_facts(judged: DataFrame, reasons: list[str] = ORDER_REASONS) -> DataFrame:
+    """The distinct facts (six columns, NULL equal to NULL) of the orders that have none of ``reasons``."""
+    ids = F.col("customer_id").isNotNull() & F.col("craftsman_id").isNotNull() & F.col("product_id").isNotNull()
+    return judged.where(~any_reason(reasons) & ids).select(*schemas.FACT_BUSINESS_KEY).distinct()
 
 
 def merge_order_facts(fact: DataFrame, staged: DataFrame, run_ts) -> DataFrame:
@@ -280,107 +283,111 @@ class LoadResult:
         return spark.read.parquet(self.star.path("f_order"))
 
 
-def merge_dimensions(spark: SparkSession, sources: dict[str, DataFrame], star: dict[str, DataFrame],
-                     out: tables.Warehouse, run_ts) -> dict[str, DataFrame]:
-    """Merge and write the three dimensions; returns them as written, plus rejected keys.
+def stage_and_merge(entity: str, source: DataFrame, dim: DataFrame, out: tables.Warehouse, run_ts) -> tuple[DataFrame, DataFrame]:
+    """Write one dimension's staged keys, its next version and its key map; returns ``(staged, key map)``."""
+    table = DIMENSIONS[entity][0]
+    staged = tables.materialize(staged_dimension(entity, source), out.path(f"staged_{entity}"))
+    merged = tables.materialize(merge_dimension(entity, dim, staged, run_ts), out.path(table))
+    return staged, tables.materialize(key_map(entity, merged, staged), out.path(f"keys_{entity}"))
+
+
+def merge_and_judge(sources: dict[str, DataFrame], star: dict[str, DataFrame], out: tables.Warehouse, run_ts) -> tuple[DataFrame, DataFrame]:
+    """Merge the three dimensions, then resolve every source order against them.
 
-    The three merges are independent, so they run concurrently.
+    Returns :func:`judged_orders` and :func:`judged_customers`.  The three dimensions
+    are independent, so they run concurrently.  The order extract is read three times in all.
     """
-    def merge_one(entity: str):
-        table, _, key, _, source_name = DIMENSIONS[entity]
-        if tables.is_complete(spark, out.path(table)):
-            _, rej = staging.split_staged_keys(staged_dimension(entity, sources[source_name]), key)
-            written = spark.read.parquet(out.path(table))
-        else:
-            nxt, rej = merge_dimension(entity, star[table], sources[source_name], run_ts)
-            written = tables.materialize(nxt, out.path(table))
-        return table, written, rej.select(F.lit(entity).alias("entity"), "reason",
-                                          F.to_json(F.struct(*key)).alias("natural_key"))
-
-    results = tables.run_concurrently([lambda e=e: merge_one(e) for e in DIMENSIONS])
-    merged = {table: written for table, written, _ in results}
-    rejected = [rej for _, _, rej in results]
-    keys = rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
-    merged["rejected_keys"] = tables.materialize(keys, out.path("rejected_keys"))
-    return merged
+    done = dict(zip(DIMENSIONS, tables.run_concurrently(
+        [lambda e=e, d=d: stage_and_merge(e, sources[d[4]], star[d[0]], out, run_ts) for e, d in DIMENSIONS.items()])))
+    rejected = [staged.where("reason is not null").select(F.lit(e).alias("entity"), "reason", F.to_json(F.struct(*DIMENSIONS[e][2])).alias("natural_key"))
+                for e, (staged, _) in done.items()]
+    tables.materialize(rejected[0].unionByName(rejected[1]).unionByName(rejected[2]), out.path("rejected_keys"))
+    keys = {e: found for e, (_, found) in done.items()}
+    people = tables.materialize(source_people(sources["src_customers"], keys["customer"]), out.path("source_people"))
+    judged = judged_orders(sources["src_craft_orders"], people, keys["craftsman"], keys["product"])
+    return tables.materialize(judged, out.path("judged_orders")), judged_customers(sources["src_customers"], keys["customer"])
 
 
 def load_source(spark: SparkSession, source: tables.Warehouse, star: tables.Warehouse,
-                out: tables.Warehouse, run_ts: dt.datetime) -> LoadResult:
+                out: tables.Warehouse, run_ts: dt.datetime, in_place: bool = False) -> LoadResult:
     """Integrate one source batch: dimensions first, then facts, all stamped ``run_ts``.
 
     Reads the extracts from ``source`` and the star from ``star`` with their
     declared schemas; writes the next star, the rejected keys and the
-    quarantined source rows under ``out``.  Every step skips itself when its
-    output already committed, so rerunning the same batch with the same run
-    time completes a stopped load and otherwise changes nothing.
+    quarantined source rows under ``out``, beside the load's intermediate
+    tables.  Every step skips itself when its output already committed, so
+    rerunning the same batch with the same run time completes a stopped load
+    and otherwise changes nothing.
+
+    A status change adds a fact beside the old one, unless ``in_place`` is set:
+    then it updates the old one (see :func:`merge_order_facts_four_key`).
     """
-    return load_batch(spark, tables.read_sources(spark, source), tables.read_star(spark, star), out, run_ts)
+    return load_batch(spark, tables.read_sources(spark, source), tables.read_star(spark, star), out, run_ts, in_place)
 
 
 def load_batch(spark: SparkSession, sources: dict[str, DataFrame], current: dict[str, DataFrame],
-               out: tables.Warehouse, run_ts: dt.datetime) -> LoadResult:
-    """:func:`load_source` over extracts and a star given as DataFrames.
-
-    The per-order rejection flags feed both the staged facts and the quarantine,
-    and the staged facts feed both sides of the fact merge, so each is
-    checkpointed once to the shared checkpoint folder instead of recomputed.
-    """
+               out: tables.Warehouse, run_ts: dt.datetime, in_place: bool = False) -> LoadResult:
+    """:func:`load_source` over extracts and a star given as DataFrames."""
     result = LoadResult(out, out.path("rejected_keys"), out.path("quarantine"))
-    merged = merge_dimensions(spark, sources, current, out, run_ts)
-    if tables.is_complete(spark, out.path("f_order")) and tables.is_complete(spark, out.path("quarantine")):
+    if is_loaded(spark, out):
         return result
-    orders, customers = sources["src_craft_orders"], sources["src_customers"]
-    flags = tables.reliable_checkpoint(order_rejections(orders, customers))
-    staged = tables.reliable_checkpoint(staged_order_facts(orders, customers, merged, flags))
-    tables.materialize_all([(merge_order_facts(current["f_order"], staged, run_ts), out.path("f_order")),
-                            (quarantine_rows(customers, orders, flags), out.path("quarantine"))])
+    orders, customers = merge_and_judge(sources, current, out, run_ts)
+    staged = tables.materialize(staged_order_facts(orders), out.path("staged_facts"))
+    merge_facts = merge_order_facts_four_key if in_place else merge_order_facts
+    tables.materialize_all([(merge_facts(current["f_order"], staged, run_ts), out.path("f_order")),
+                            (quarantine_rows(customers, orders), out.path("quarantine"))])
     return result
 
 
+def is_loaded(spark: SparkSession, out: tables.Warehouse) -> bool:
+    """Whether a load into ``out`` finished: its last two tables, facts and quarantine, are both committed."""
+    return tables.is_complete(spark, out.path("f_order")) and tables.is_complete(spark, out.path("quarantine"))
+
+
+def retry_rejected_orders(spark: SparkSession, customers: DataFrame, earlier: LoadResult, out: tables.Warehouse,
+                          run_ts: dt.datetime) -> LoadResult:
+    """Load the orders that an earlier load put into quarantine, with customers that have arrived since.
+
+    Continues from the star that load left.  Orders that are rejected again are in the new quarantine with
+    their new reasons; the others leave it.
+    """
+    orders = quarantined_orders(spark.read.parquet(earlier.quarantine))
+    return load_batch(spark, {"src_customers": customers, "src_craft_orders": orders}, tables.read_star(spark, earlier.star), out, run_ts)
+
+
 def load_preview(sources: dict[str, DataFrame], star: dict[str, DataFrame]) -> DataFrame:
     """What a load would insert, update, re-stamp or reject, counted per entity; writes nothing."""
+    staged, keys = _unwritten_maps(sources, star)
     parts = []
-    for entity, (table, _, key, attrs, source_name) in DIMENSIONS.items():
-        accepted, rejected = staging.split_staged_keys(staged_dimension(entity, sources[source_name]), key)
-        dim = star[table].where(~key_has_null(key)).select(*key, *attrs).withColumn("_dim", F.lit(True))
-        a, d = accepted.alias("a"), dim.alias("d")
-        joined = a.join(d, [F.col(f"a.{k}") == F.col(f"d.{k}") for k in key], "left")
+    for entity, (table, _, key, attrs, _) in DIMENSIONS.items():
+        dim = star[table].select(*key, *[F.col(c).alias(f"_{c}") for c in attrs], F.lit(True).alias("_dim"))
         same = F.lit(True)
         for c in attrs:
-            same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"d.{c}"))
-        per_key = joined.groupBy(*[F.col(f"a.{k}") for k in key]).agg(
-            F.max(F.col("_dim").isNotNull().cast("int")).alias("known"),
-            F.min(F.when(F.col("_dim").isNotNull(), same.cast("int"))).alias("all_same"))
-        actions = per_key.select(F.when(F.col("known") == 0, "insert")
-                                 .when(F.col("all_same") == 1, "restamp").otherwise("update").alias("action"))
-        parts.append(actions.withColumn("entity", F.lit(entity)))
-        parts.append(rejected.select(F.lit("reject").alias("action")).withColumn("entity", F.lit(entity)))
-    flags = order_rejections(sources["src_craft_orders"], sources["src_customers"])
-    parts.append(flags.where(F.greatest(*[F.col(r) for r in ORDER_REASONS]))
-                 .select(F.lit("reject").alias("action")).withColumn("entity", F.lit("fact")))
-    parts.append(_preview_facts(sources, star))
+            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+        per_key = (staged[entity].where("reason is null").join(dim, key, "left")
+                   .groupBy(*key).agg(F.first("_dim").alias("known"), F.min(same).alias("same")))
+        actions = per_key.select(F.when(F.col("known").isNull(), "insert").when(F.col("same"), "restamp").otherwise("update").alias("action"))
+        rejected = staged[entity].where("reason is not null").select(F.lit("reject").alias("action"))
+        parts.append(actions.unionByName(rejected).withColumn("entity", F.lit(entity)))
+    orders = judged_orders(sources["src_craft_orders"], source_people(sources["src_customers"], keys["customer"]), keys["craftsman"], keys["product"])
+    parts.append(orders.where(any_reason()).select(F.lit("reject").alias("action"), F.lit("fact").alias("entity")))
+    parts.append(_preview_facts(orders.where(~any_reason()), star["f_order"]).withColumn("entity", F.lit("fact")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("entity", "action").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _preview_facts(sources: dict[str, DataFrame], star: dict[str, DataFrame]) -> DataFrame:
-    """Facts the load would insert or re-stamp, resolved against the dimensions it would write.
+def _preview_facts(orders: DataFrame, fact: DataFrame) -> DataFrame:
+    """``action`` of each distinct fact of some accepted orders, whose ids come from the dimensions as they stand.
 
-    Accepted keys map to existing ids where the dimension has them; new keys get
-    the ids the merge would give, so the preview matches the load exactly.
+    Where an id is missing, the load would insert the customer, craftsman or product.  Its natural key then tells
+    facts apart, and no earlier fact can be equal.
     """
-    merged = {}
-    for entity, (table, id_col, key, attrs, source_name) in DIMENSIONS.items():
-        accepted, _ = staging.split_staged_keys(staged_dimension(entity, sources[source_name]), key)
-        fresh = accepted.select(*key).join(star[table].select(*key), key, "left_anti")
-        ids = merge.assign_surrogate_keys(fresh, star[table], id_col, key)
-        merged[table] = star[table].select(id_col, *key).unionByName(ids.select(id_col, *key))
-    staged = staged_order_facts(sources["src_craft_orders"], sources["src_customers"], merged)
-    fact = star["f_order"].select(*schemas.FACT_BUSINESS_KEY).withColumn("_seen", F.lit(True)).distinct()
-    s, f = staged.alias("s"), fact.alias("f")
-    joined = s.join(f, [F.col(f"s.{k}").eqNullSafe(F.col(f"f.{k}")) for k in schemas.FACT_BUSINESS_KEY], "left")
-    return joined.select(F.when(F.col("_seen").isNull(), "insert").otherwise("restamp").alias("action"),
-                         F.lit("fact").alias("entity"))
+    missing = [F.when(F.col("customer_id").isNull(), F.col("person")).alias("_customer"),
+               F.when(F.col("craftsman_id").isNull(), F.struct(*schemas.CRAFTSMAN_KEY)).alias("_craftsman"),
+               F.when(F.col("product_id").isNull(), F.struct(*schemas.PRODUCT_KEY)).alias("_product")]
+    new = orders.select(*schemas.FACT_BUSINESS_KEY, *missing).distinct().alias("n")
+    seen = fact.select(*schemas.FACT_BUSINESS_KEY, F.lit(True).alias("_seen")).distinct().alias("f")
+    joined = new.join(seen, [F.col(f"n.{k}").eqNullSafe(F.col(f"f.{k}")) for k in schemas.FACT_BUSINESS_KEY], "left")
+    return joined.select(F.when(F.col("_seen"), "restamp").otherwise("insert").alias("action"))

@@ -191,7 +191,15 @@ staged AS (
              OR o.craftsman_conflict OR o.product_conflict)
 )"""
 
-BUILD_ORDER_FACTS_SQL = "WITH " + STAGED_FACTS_CTES + "\nSELECT * FROM staged"
+# The same without the rule that a source customer id must name one person: the smallest customer id counts.
+BUILD_ORDER_FACTS_SQL = "WITH " + STAGED_FACTS_CTES.replace(" OR o.ambiguous_customer", "").replace(
+    """(SELECT customer_name, customer_email, MIN(customer_id) AS customer_id FROM customer_merged
+        GROUP BY customer_name, customer_email) c
+    ON o.person_name = c.customer_name AND o.person_email = c.customer_email""",
+    """(SELECT r.customer_id AS src_id, MIN(m.customer_id) AS customer_id
+        FROM src_rows r JOIN customer_ok k USING (customer_name, customer_email)
+        JOIN customer_merged m USING (customer_name, customer_email) GROUP BY r.customer_id) c
+    ON o.customer_id = c.src_id""") + "\nSELECT * FROM staged"
 
 # Facts resolved against the dimensions as they stand, without merging.
 RESOLVED_CTES = """
@@ -246,27 +254,51 @@ LOAD_SOURCE_SQL = "WITH " + STAGED_FACTS_CTES + fact_merge_sql("staged")
 
 _FOUR = ["product_id", "craftsman_id", "customer_id", "order_created_date"]
 
-MERGE_ORDER_FACTS_FOUR_KEY_SQL = "WITH " + RESOLVED_CTES + """,
+
+
+def order_merge_sql(staged: str) -> str:
+    """``f_order`` after merging relation ``staged`` on the four columns that identify an order."""
+    match = " AND ".join(f"w.{c} IS NOT DISTINCT FROM f.{c}" for c in _FOUR)
+    return f""",
 winners AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY product_id, craftsman_id, customer_id, order_created_date
-        ORDER BY order_completion_date DESC NULLS LAST, order_status DESC NULLS LAST) AS rn
-    FROM (SELECT DISTINCT * FROM resolved)) WHERE rn = 1
+  SELECT * FROM {staged}
+  QUALIFY row_number() OVER (PARTITION BY {", ".join(_FOUR)}
+                             ORDER BY order_completion_date DESC NULLS LAST, order_status DESC NULLS LAST) = 1
 )
 SELECT f.order_id, f.product_id, f.craftsman_id, f.customer_id, f.order_created_date,
-       CASE WHEN w.product_id IS NULL THEN f.order_completion_date ELSE w.order_completion_date END
-         AS order_completion_date,
+       CASE WHEN w.product_id IS NULL THEN f.order_completion_date ELSE w.order_completion_date END AS order_completion_date,
        CASE WHEN w.product_id IS NULL THEN f.order_status ELSE w.order_status END AS order_status,
-       CASE WHEN w.product_id IS NULL THEN f.load_dttm ELSE """ + RUN_TS + """ END AS load_dttm
-FROM f_order f LEFT JOIN winners w ON """ + " AND ".join(f"w.{c} IS NOT DISTINCT FROM f.{c}" for c in _FOUR) + """
+       CASE WHEN w.product_id IS NULL THEN f.load_dttm ELSE {RUN_TS} END AS load_dttm
+FROM f_order f LEFT JOIN winners w ON {match}
 UNION ALL
-SELECT (SELECT COALESCE(MAX(order_id), 0) FROM f_order) + row_number() OVER (ORDER BY """ + \
-    ", ".join(f"w.{c} NULLS FIRST" for c in _FOUR + ["order_completion_date", "order_status"]) + """) AS order_id,
-       w.product_id, w.craftsman_id, w.customer_id, w.order_created_date, w.order_completion_date, w.order_status,
-       """ + RUN_TS + """ AS load_dttm
-FROM winners w
-WHERE NOT EXISTS (SELECT 1 FROM f_order f WHERE """ + " AND ".join(f"w.{c} IS NOT DISTINCT FROM f.{c}" for c in _FOUR) + ")"
+SELECT (SELECT COALESCE(MAX(order_id), 0) FROM f_order) + row_number() OVER (ORDER BY {", ".join(f"w.{c} NULLS FIRST" for c in _FOUR)}) AS order_id,
+       w.product_id, w.craftsman_id, w.customer_id, w.order_created_date, w.order_completion_date, w.order_status, {RUN_TS} AS load_dttm
+FROM winners w WHERE NOT EXISTS (SELECT 1 FROM f_order f WHERE {match})"""
+
+
+MERGE_ORDER_FACTS_FOUR_KEY_SQL = "WITH " + RESOLVED_CTES + order_merge_sql("resolved")
+LOAD_SOURCE_IN_PLACE_SQL = "WITH " + STAGED_FACTS_CTES + order_merge_sql("staged")
+
+NEAR_MATCH_CUSTOMERS_SQL = """
+WITH fresh AS (SELECT DISTINCT s.customer_name, s.customer_email FROM src_customers s
+               WHERE s.customer_name IS NOT NULL AND s.customer_email IS NOT NULL
+                 AND NOT EXISTS (SELECT 1 FROM d_customer d WHERE d.customer_name = s.customer_name AND d.customer_email = s.customer_email))
+SELECT s.customer_name, s.customer_email, d.customer_id
+FROM fresh s JOIN d_customer d
+  ON trim(s.customer_name, ' ') = trim(d.customer_name, ' ')
+ AND translate(trim(s.customer_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+   = translate(trim(d.customer_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+
+
+def _overwritten(entity: str) -> str:
+    table, id_col, key, attrs, _ = DIMENSIONS[entity]
+    return " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, d.{id_col} AS row_id, '{c}' AS column_name, CAST(d.{c} AS VARCHAR) AS old_value,
+       CAST(o.{c} AS VARCHAR) AS new_value, {RUN_TS} AS changed_at
+FROM {table} d JOIN {entity}_ok o ON {_eq('d', 'o', key)} WHERE d.{c} IS DISTINCT FROM o.{c}""" for c in attrs)
+
+
+OVERWRITTEN_VALUES_SQL = "WITH " + ",".join(staged_ctes(e) for e in DIMENSIONS) + " UNION ALL ".join(_overwritten(e) for e in DIMENSIONS)
 
 
 def _preview_dimension(entity: str) -> str:

@@ -124,6 +124,8 @@ FACT_BUSINESS_KEY = [
     "order_created_date", "order_completion_date", "order_status",
 ]
 
+FACT_COLUMNS = F_ORDER.fieldNames()
+
 STAR_SCHEMAS = {
     "d_customer": D_CUSTOMER,
     "d_craftsman": D_CRAFTSMAN,

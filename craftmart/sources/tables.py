@@ -3,8 +3,8 @@
 A *warehouse root* is a folder holding one Parquet table per name, at
 ``<root>/<name>.parquet``.  Jobs never overwrite what they read: every output
 goes to a location the caller names, and each write refuses an existing
-target unless the step already finished there (see :func:`is_complete`),
-which makes a rerun after a crash pick up where it stopped.
+target unless the step already finished there (see :func:`is_complete`) or
+was stopped while writing it, so a rerun after a crash picks up where it stopped.
 """
 
 from __future__ import annotations
@@ -88,16 +88,35 @@ def list_children(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(path)]
 
 
+def _beside(location: str, suffix: str) -> str:
+    """A name next to ``location`` that table scans skip."""
+    folder, name = location.rstrip("/").rsplit("/", 1)
+    return f"{folder}/_{name}.{suffix}"
+
+
 def materialize(df: DataFrame, location: str) -> DataFrame:
     """Write ``df`` as a new table at ``location`` and return the table as written.
 
     A location that already holds a committed table is kept as it is, so a
-    step that finished before a crash is not redone.  A location holding
-    anything else is an error: nothing is ever deleted here.
+    step that finished before a crash is not redone.  While a table is being
+    written, a marker file beside it says so.  An unfinished table with that
+    marker was left by a stopped job: it is moved aside, not deleted, and
+    written anew.  A location holding anything else is an error.
     """
     spark = df.sparkSession
-    if not is_complete(spark, location):
-        df.write.mode("errorifexists").parquet(location)
+    if is_complete(spark, location):
+        return spark.read.parquet(location)
+    marker, fs = _hadoop_path(spark, _beside(location, "started"))
+    stopped = bool(fs.exists(marker))
+    if stopped and exists(spark, location):
+        aside, _ = _hadoop_path(spark, _beside(location, f"unfinished-{uuid.uuid4().hex}"))
+        if not fs.rename(_hadoop_path(spark, location)[0], aside):
+            raise OSError(f"cannot move the unfinished table at {location} aside")
+    elif not exists(spark, location):
+        fs.create(marker, True).close()
+    df.write.mode("errorifexists").parquet(location)
+    if not stopped:
+        fs.delete(marker, False)
     return spark.read.parquet(location)
 
 

@@ -10,20 +10,23 @@ and the state is bounded by the number of customer-months.
 
 Each micro-batch emits the groups it changed (``update`` mode).  The sink
 appends them to a table partitioned by epoch; a replayed epoch writes the
-same rows again, and readers take each group's row from the newest epoch, so
-the result stays exact.
+same rows again, and each group's row from the newest epoch counts, so
+the result stays exact.  After each run the current result is written as a
+table: the last one, brought up to date by the epochs since.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from craftmart import schemas
 from craftmart.functions import columns as C
 from craftmart.sources import tables
 
 KEY = ["customer_id", "report_period"]
+RESULT = T.StructType([f for f in schemas.REPORT.fields if f.name in (*KEY, "customer_money", "platform_money", "count_order")])
 
 
 def spend_updates(facts: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
@@ -36,9 +39,8 @@ def spend_updates(facts: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
     return lines.groupBy(*KEY).agg(F.sum("product_price").alias("money"), F.count(F.lit(1)).alias("count_order"))
 
 
-def current_spend(spark: SparkSession, updates_location: str) -> DataFrame:
+def current_spend(updates: DataFrame) -> DataFrame:
     """The running result: each group's values from the newest epoch that changed it."""
-    updates = spark.read.parquet(updates_location)
     latest = updates.groupBy(*KEY).agg(F.max_by(F.struct("money", "count_order"), "epoch").alias("v"))
     return latest.select(
         *KEY,
@@ -47,17 +49,32 @@ def current_spend(spark: SparkSession, updates_location: str) -> DataFrame:
         F.col("v.count_order").alias("count_order"))
 
 
+def write_result(spark: SparkSession, out: tables.Warehouse) -> DataFrame:
+    """Write the result as of the newest epoch to ``<out>/monthly_spend/epoch-<n>.parquet``, and return it."""
+    result = lambda epoch: f"{out.root}/monthly_spend/epoch-{epoch}.parquet"
+    epochs = sorted(int(name.removeprefix("epoch=")) for name in tables.list_children(spark, out.path("spend_updates")) if name.startswith("epoch="))
+    if not epochs:
+        return tables.materialize(tables.empty_table(spark, RESULT), result("none"))
+    updates = spark.read.parquet(out.path("spend_updates"))
+    written = [e for e in epochs[:-1] if tables.is_complete(spark, result(e))]
+    if written:
+        before = spark.read.parquet(result(written[-1])).select(
+            *KEY, F.col("customer_money").alias("money"), "count_order", F.lit(written[-1]).cast("long").alias("epoch"))
+        updates = updates.where(F.col("epoch") > written[-1]).select(*KEY, "money", "count_order", F.col("epoch").cast("long")).unionByName(before)
+    return tables.materialize(current_spend(updates), result(epochs[-1]))
+
+
 def run_monthly_spend(spark: SparkSession, facts_location: str, star_wh: tables.Warehouse, out: tables.Warehouse,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every fact file available now, then return the running result.
 
-    ``out`` holds the stream's checkpoint and its update table; calling again
+    ``out`` holds the stream's checkpoint, its updates and its results; calling again
     with the same ``out`` resumes where the last run stopped.
     """
     star = {name: tables.scan_table(spark, star_wh.path(name), schemas.STAR_SCHEMAS[name])
             for name in ("d_customer", "d_craftsman", "d_product")}
-    facts = (spark.readStream.schema(schemas.F_ORDER)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(facts_location))
+    limit = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
+    facts = spark.readStream.schema(schemas.F_ORDER).options(**limit).parquet(facts_location)
     updates_location = out.path("spend_updates")
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
@@ -68,7 +85,4 @@ def run_monthly_spend(spark: SparkSession, facts_location: str, star_wh: tables.
              .option("checkpointLocation", f"{out.root}/checkpoint")
              .foreachBatch(write_epoch).trigger(availableNow=True).start())
     query.awaitTermination()
-    if not tables.exists(spark, updates_location):
-        return spark.createDataFrame([], "customer_id bigint, report_period string, customer_money decimal(15,2), "
-                                         "platform_money decimal(10,2), count_order bigint")
-    return current_spend(spark, updates_location)
+    return write_result(spark, out)

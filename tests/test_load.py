@@ -11,6 +11,7 @@ import pytest
 from craftmart import schemas
 from craftmart.plans import warehouse
 from craftmart.sources import tables
+from tests.util import stop_while_writing
 
 D = dt.date
 T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
@@ -177,3 +178,97 @@ def test_rejected_customer_rows_do_not_count_as_people(spark):
     src = sources(spark, [order_row(10), order_row(11)], [(10, *CUSTOMER), (10, *other), (11, *other), (11, "Cleo", *other[1:])])
     got = {(r.source, r.reason): r.n_rows for r in warehouse.rejected_source_rows(src["src_customers"], src["src_craft_orders"]).collect()}
     assert got == {("customers", "null_key"): 3, ("orders", "customer_rejected"): 1}
+
+
+def test_a_batch_key_is_staged_with_its_variants(spark):
+    from craftmart.operators.staging import stage_keys
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("b", None), (None, 3)], "k string, v int")
+    assert {r.k: (r.n_variants, r.reason) for r in stage_keys(df, ["k"], ["v"]).collect()} == {"a": (1, None), "b": (2, "conflict"), None: (1, "null_key")}
+    plan = stage_keys(df, ["k"], ["v"])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan ") == 1 and "Join" not in plan
+
+
+def test_key_lookups_can_be_split(spark, scratch):
+    out = tables.Warehouse(f"{scratch}/out")
+    src, star = sources(spark, [order_row()]), base_star(spark)
+    warehouse.merge_and_judge(src, star, out, RUN)
+    people, makers, products = (spark.read.parquet(out.path(t)) for t in ("source_people", "keys_craftsman", "keys_product"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = warehouse.judged_orders(src["src_craft_orders"], people, makers, products)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = [line.lstrip(" :+-*()0123456789") for line in plan.splitlines()]
+    below = [lines[i + 1] for i, line in enumerate(lines) if line.startswith("Sort ")]
+    assert len(below) == 6 and all(line.startswith("Exchange hashpartitioning") for line in below)
+
+
+def test_an_id_that_names_two_people_is_staged_under_the_smaller(spark, scratch):
+    other = ("Bea", "Street 2", D(1981, 1, 1), "bea@example.com")
+    src = sources(spark, [order_row()], [(10, *CUSTOMER), (10, *other)])
+    orders, _ = warehouse.merge_and_judge(src, base_star(spark), tables.Warehouse(f"{scratch}/out"), RUN)
+    relaxed = [r for r in warehouse.ORDER_REASONS if r != "ambiguous_customer"]
+    assert [r.customer_id for r in warehouse.staged_order_facts(orders, relaxed).collect()] == [1]
+    assert warehouse.staged_order_facts(orders).count() == 0
+
+
+def test_a_preview_writes_nothing_and_agrees_with_the_load(spark, monkeypatch):
+    monkeypatch.setattr(tables, "reliable_checkpoint", None)
+    monkeypatch.setattr(tables, "materialize", None)
+    new = ("Vase", "Tall vase", "ceramics", Decimal("20.00"))
+    src = sources(spark, [order_row(), order_row(product=new), order_row(product=new), order_row(src_id=99)])
+    got = {(r.entity, r.action): r.n for r in warehouse.load_preview(src, base_star(spark)).collect()}
+    assert got == {("customer", "restamp"): 1, ("craftsman", "restamp"): 1, ("product", "restamp"): 1, ("product", "insert"): 1,
+                   ("fact", "restamp"): 1, ("fact", "insert"): 1, ("fact", "reject"): 1}
+
+
+def test_a_load_stopped_while_writing_facts_completes(spark, scratch, monkeypatch):
+    src = sources(spark, [order_row(completed=D(2024, 6, 3), status="done"), order_row(src_id=99)])
+    want, _ = run_load(spark, scratch, src, base_star(spark), name="whole")
+    stop_while_writing(monkeypatch, "f_order")
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_load(spark, scratch, src, base_star(spark), name="killed")
+    monkeypatch.undo()
+    got, res = run_load(spark, scratch, src, base_star(spark), name="killed")
+    assert sorted(got["f_order"].collect()) == sorted(want["f_order"].collect())
+    assert spark.read.parquet(res.quarantine).count() == 1
+
+
+def test_a_load_in_place_updates_the_fact_of_a_changed_order(spark, scratch):
+    src = sources(spark, [order_row(completed=D(2024, 6, 5), status="done"), order_row(status="delivery"), order_row(created=D(2024, 6, 9))])
+    for name, star, run in (("one", base_star(spark), RUN), ("two", None, RUN)):
+        star = star or tables.read_star(spark, tables.Warehouse(f"{scratch}/one"))
+        out = tables.Warehouse(f"{scratch}/{name}")
+        rows = warehouse.load_batch(spark, src, star, out, run, in_place=True).fact(spark).orderBy("order_id").collect()
+        assert [(r.order_id, r.order_completion_date, r.order_status, r.load_dttm) for r in rows] == [
+            (1, D(2024, 6, 5), "done", RUN), (2, None, "created", RUN)]
+
+
+def test_rejected_orders_load_once_their_customer_arrives(spark, scratch):
+    late = ("Zoé \"Z\"", "Street 3", D(1982, 1, 1), "zoe@example.com")
+    orders = [order_row(src_id=11), order_row(src_id=12), order_row(src_id=12)]
+    _, first = run_load(spark, scratch, sources(spark, orders), base_star(spark))
+    assert spark.read.parquet(first.quarantine).count() == 2
+    customers = sources(spark, orders, [(10, *CUSTOMER), (11, *late)])["src_customers"]
+    second = warehouse.retry_rejected_orders(spark, customers, first, tables.Warehouse(f"{scratch}/retry"), RUN2)
+    assert sorted((r.order_id, r.customer_id, r.load_dttm) for r in second.fact(spark).collect()) == [(1, 1, T0), (2, 2, RUN2)]
+    left = spark.read.parquet(second.quarantine)
+    assert [r.customer_id for r in warehouse.quarantined_orders(left).collect()] == [12]
+
+
+def test_near_matches_ignore_outer_spaces_and_ascii_case_of_the_email(spark):
+    people = [("Anna", "anna@example.com"), (" Anna ", "ANNA@example.com"), ("anna", "anna@example.com"), ("An na", "anna@example.com"),
+              ("\tAnna", "anna@example.com"), ("Zoé", "ÉVA@example.com"), ("Zoé", "éVA@example.com"), ("Anna", None)]
+    src = spark.createDataFrame([(i, n, None, None, e) for i, (n, e) in enumerate(people * 2)], schemas.SRC_CUSTOMERS)
+    dim = spark.createDataFrame([(1, "Anna", None, None, "anna@example.com", T0), (2, "Anna ", None, None, "Anna@example.com", T0),
+                                 (3, "Zoé", None, None, "éva@example.com", T0)], schemas.D_CUSTOMER)
+    got = sorted(tuple(r) for r in warehouse.near_match_customers(src, dim).collect())
+    assert got == [(" Anna ", "ANNA@example.com", 1), (" Anna ", "ANNA@example.com", 2), ("Zoé", "éVA@example.com", 3)]
+
+
+def test_old_values_restore_the_earlier_dimension(spark):
+    star = base_star(spark)
+    moved = sources(spark, [order_row(product=("Bowl", "Blue bowl", None, Decimal("10.00")))], [(10, "Anna", "Street 9", D(1980, 1, 1), "anna@example.com")])
+    rows = [tuple(r) for e, t, src in (("customer", "d_customer", "src_customers"), ("product", "d_product", "src_craft_orders"))
+            for r in warehouse.overwritten_values(e, star[t], warehouse.staged_dimension(e, moved[src]), RUN).collect()]
+    assert rows == [("d_customer", 1, "customer_address", "Street 1", "Street 9", RUN), ("d_product", 1, "product_type", "ceramics", None, RUN)]

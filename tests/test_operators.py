@@ -1,14 +1,16 @@
 """Generic operators: rule checks, appends, partitioning independence."""
 
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from craftmart.operators import checks
+from craftmart.operators import checks, keys
 from craftmart.plans import report
 from craftmart.sources import tables
 from tests.fixtures import T2, star_frames
-from tests.util import rows_sorted
+from tests.util import rows_sorted, stop_while_writing
 
 DECIMALS = {"amount": ("raw_amount", 4, 2)}
 
@@ -45,6 +47,34 @@ def test_materialize_never_overwrites(spark, scratch):
     assert [r["a"] for r in again.collect()] == [1]
 
 
+def test_materialize_redoes_only_its_own_unfinished_table(spark, scratch, monkeypatch):
+    one, two = spark.createDataFrame([(1,)], "a int"), spark.createDataFrame([(2,)], "a int")
+    one.write.parquet(f"{scratch}/foreign.parquet")
+    os.remove(f"{scratch}/foreign.parquet/_SUCCESS")
+    with pytest.raises(Exception, match="already exists"):
+        tables.materialize(two, f"{scratch}/foreign.parquet")
+    stop_while_writing(monkeypatch, "own")
+    with pytest.raises(RuntimeError, match="stopped"):
+        tables.materialize(one, f"{scratch}/own.parquet")
+    monkeypatch.undo()
+    assert [r["a"] for r in tables.materialize(two, f"{scratch}/own.parquet").collect()] == [2]
+    assert sum(name.startswith("_own.parquet.unfinished") for name in os.listdir(scratch)) == 1
+
+
+def test_a_large_group_is_numbered_by_several_tasks(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") < 19_000, 1).otherwise(F.col("id")).alias("g"), (F.col("id") * 7919 % 20_000).alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = keys.number_within(rows, ["g"], [F.desc("v")], "n")
+        tasks = numbered.where("g = 1").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = sorted((r.v for r in rows.where("g = 1").collect()), reverse=True)
+    assert [r.v for r in numbered.where("g = 1").orderBy("n").collect()] == want
+    assert {r.n for r in numbered.where("g <> 1").collect()} == {1}
+    assert tasks > 1
+
+
 @pytest.mark.parametrize("partitions", ["1", "3", "17"])
 def test_report_does_not_depend_on_partitioning(spark, partitions):
     star = star_frames(spark, T2)

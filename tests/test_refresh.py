@@ -1,7 +1,9 @@
 """Incremental refresh: equal to a full rebuild, idempotent and restartable."""
 
 import datetime as dt
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from craftmart import schemas
@@ -10,7 +12,7 @@ from craftmart.operators import keys
 from craftmart.plans import incremental, report
 from craftmart.sources import tables
 from tests.fixtures import EXPECTED_T2, T1, T2, report_tuple, star_frames, write_log, write_star
-from tests.util import rows_sorted
+from tests.util import rows_sorted, stop_while_writing
 
 
 def _without_id(df):
@@ -107,8 +109,6 @@ def test_incremental_equals_rebuild_on_sample_warehouse(spark, data_dir, scratch
 
 def test_first_build_fails_before_writing_when_a_value_is_too_wide(spark, scratch):
     from decimal import Decimal
-
-    import pytest
     frames = star_frames(spark, T1)
     frames["d_product"] = frames["d_product"].withColumn(
         "product_price", F.lit(Decimal("999999999.99")).cast("decimal(15,2)"))
@@ -119,14 +119,82 @@ def test_first_build_fails_before_writing_when_a_value_is_too_wide(spark, scratc
     assert not tables.exists(spark, out.root)
 
 
-def test_large_touched_sets_take_the_full_aggregation_path(spark):
+def test_a_heavy_touched_customer_is_split(spark, scratch):
+    # A made-up customer 1 with nearly all orders, and settings that call a few kilobytes skewed.
     star = star_frames(spark, T2)
+    order = star["f_order"].where("order_id = 1").drop("order_id")
+    many = spark.range(60_000).select((F.col("id") + 100).alias("order_id")).crossJoin(F.broadcast(order))
+    star["f_order"].unionByName(many.select(*star["f_order"].columns)).repartition(8).write.parquet(f"{scratch}/facts")
+    star["f_order"] = spark.read.parquet(f"{scratch}/facts")
+    settings = {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
     touched = spark.createDataFrame([(1,), (3,)], "customer_id long")
-    small = incremental.report_for_customers(star, touched)
-    large = incremental.report_for_customers(star, touched, broadcast_limit=1)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert rows_sorted(small) == rows_sorted(large)
-    assert {r["customer_id"] for r in large.collect()} == {1, 3}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        raw = incremental.report_for_customers(star, touched)
+        rows = {(r["customer_id"], r["report_period"]): r["count_order"] for r in raw.collect()}
+        plan = raw._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert rows == {(1, "2024-01"): 60_002, (1, "2024-02"): 2, (1, "2024-03"): 1, (3, "2024-03"): 1}
+    assert re.search(r"SortMergeJoin\(skew=true\) \[customer_id\S+ \[customer_id\S+ LeftSemi", plan)
+
+
+def test_a_refresh_stopped_while_writing_the_mart_completes(spark, scratch, monkeypatch):
+    _, star2, first = _built(spark, scratch)
+    args = (star2, first.path("customer_report_datamart"), first.path("load_log"))
+    want = rows_sorted(incremental.refresh_mart(spark, *args, tables.Warehouse(f"{scratch}/whole")))
+    out = tables.Warehouse(f"{scratch}/killed")
+    stop_while_writing(monkeypatch, "customer_report_datamart")
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.refresh_mart(spark, *args, out)
+    monkeypatch.undo()
+    assert tables.exists(spark, out.path("customer_report_datamart")) and not tables.exists(spark, out.path("load_log"))
+    assert rows_sorted(incremental.refresh_mart(spark, *args, out)) == want
+    assert spark.read.parquet(out.path("load_log")).count() == 2
+
+
+def test_refresh_with_the_category_of_all_months_and_a_dated_mark(spark, scratch):
+    star1 = star_frames(spark, T1)
+    star2 = write_star(spark, f"{scratch}/star2", star_frames(spark, T2))
+    rows = lambda star: report.finalize_report(incremental.mart_valid(report.report_raw(star, category_scope="customer")))
+    prior = f"{scratch}/prior.parquet"
+    keys.dense_rank_ids(rows(star1), "id", schemas.MART_KEY).select(*schemas.MART_COLUMNS).write.parquet(prior)
+    log = write_log(spark, f"{scratch}/log", [(1, dt.date(2024, 3, 2))])
+    out = tables.Warehouse(f"{scratch}/out")
+    now = dt.datetime(2024, 3, 9, 1)
+    mart = incremental.refresh_mart(spark, star2, prior, log, out, category_scope="customer", dated_mark=now)
+    assert _without_id(mart) == _without_id(rows(star_frames(spark, T2)))
+    assert {r.top_product_category for r in mart.where("customer_id = 1").collect()} == {"textile"}
+    assert [tuple(r) for r in spark.read.parquet(out.path("load_log")).orderBy("id").collect()] == [(1, dt.date(2024, 3, 2)), (2, T2.date())]
+
+
+def test_mart_changes_are_checked_and_written(spark, scratch):
+    _, _, first = _built(spark, scratch)
+    mart = spark.read.parquet(first.path("customer_report_datamart"))
+    changes = mart.where("customer_id = 2").drop("id").withColumn("count_order", F.lit(9).cast("long"))
+    out = tables.Warehouse(f"{scratch}/apply")
+    incremental.write_mart_changes(mart, changes, out)
+    written = spark.read.parquet(out.path("customer_report_datamart"))
+    assert {r["id"]: r["count_order"] for r in written.collect()} == {r["id"]: 9 if r["customer_id"] == 2 else r["count_order"] for r in mart.collect()}
+    for bad in (changes.unionAll(changes), changes.withColumn("customer_name", F.lit(None).cast("string"))):
+        refused = tables.Warehouse(f"{scratch}/refused-{bad.count()}")
+        with pytest.raises(ValueError, match="duplicate_key|null:customer_name"):
+            incremental.write_mart_changes(mart, bad, refused)
+        assert not tables.exists(spark, refused.path("customer_report_datamart"))
+
+
+def test_rows_that_break_a_rule_go_to_quarantine(spark, scratch):
+    star = star_frames(spark, T2)
+    star["d_customer"] = star["d_customer"].withColumn("customer_address", F.expr("nullif(customer_address, 'Street 2')"))
+    out = tables.Warehouse(f"{scratch}/rules")
+    found = incremental.quarantine_violations(report.report_raw(star), out)
+    assert [tuple(r) for r in found.collect()] == [(2, "2024-01", "null:customer_address")]
+    assert [r["customer_id"] for r in spark.read.parquet(out.path("quarantine")).collect()] == [2]
 
 
 def test_a_mark_is_read_as_precisely_as_it_was_logged(spark):

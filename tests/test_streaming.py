@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
+
 from craftmart import schemas
 from craftmart.plans import report
 from craftmart.sources import tables
 from craftmart.streaming import load, spend
 from tests.fixtures import ORDERS, T2, star_frames, write_star
-from tests.util import rows_sorted
+from tests.util import rows_sorted, stop_while_writing
 
 
 def _facts(rows):
@@ -28,6 +30,8 @@ def test_resumed_stream_equals_batch_spend(spark, scratch):
     assert rows_sorted(resumed) == rows_sorted(batch)
     again = spend.run_monthly_spend(spark, incoming, star, out)
     assert rows_sorted(again) == rows_sorted(batch)
+    written = [name for name in tables.list_children(spark, f"{out.root}/monthly_spend") if not name.startswith(("_", "."))]
+    assert len(written) == 2 and any(rows_sorted(spark.read.parquet(f"{out.root}/monthly_spend/{name}")) == rows_sorted(batch) for name in written)
 
 
 def test_stream_load_integrates_each_micro_batch(spark, scratch):
@@ -42,7 +46,22 @@ def test_stream_load_integrates_each_micro_batch(spark, scratch):
         "append").parquet(incoming)
     out = tables.Warehouse(f"{scratch}/stream")
     run = dt.datetime(2024, 7, 1, 3)
-    newest = load.run_stream_load(spark, incoming, customers, star, out, run)
+    newest = load.run_stream_load(spark, incoming, customers, star, out, run, max_files_per_trigger=1)
     facts = load.fact_after_stream(spark, newest)
     assert sorted(r["order_id"] for r in facts.collect()) == [1, 2, 3]
     assert load.fact_after_stream(spark, load.run_stream_load(spark, incoming, customers, star, out, run)).count() == 3
+
+
+def test_an_epoch_stopped_before_its_quarantine_is_completed(spark, scratch, monkeypatch):
+    from tests.test_load import CUSTOMER, base_star, order_row
+    star = write_star(spark, f"{scratch}/star", base_star(spark))
+    customers, incoming = f"{scratch}/src_customers.parquet", f"{scratch}/orders"
+    spark.createDataFrame([(10, *CUSTOMER)], schemas.SRC_CUSTOMERS).write.parquet(customers)
+    spark.createDataFrame([order_row(src_id=99)], schemas.SRC_CRAFT_ORDERS).write.parquet(incoming)
+    args = (spark, incoming, customers, star, tables.Warehouse(f"{scratch}/stream"), dt.datetime(2024, 7, 1, 3))
+    stop_while_writing(monkeypatch, "quarantine")
+    with pytest.raises(Exception, match="stopped"):
+        load.run_stream_load(*args)
+    monkeypatch.undo()
+    newest = load.run_stream_load(*args)
+    assert spark.read.parquet(newest.path("quarantine")).count() == 1 and newest.root.endswith("star-0")

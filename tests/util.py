@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
 
@@ -35,3 +36,17 @@ def assert_same(df, con, sql):
 def rows_sorted(df):
     """The rows of ``df`` as tuples, in an order that tolerates NULLs."""
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple(norm(x) for x in r).__repr__())
+
+
+def stop_while_writing(monkeypatch, table):
+    """Make the next write of ``table`` stop after one file, as when a job is killed."""
+    from pyspark.sql import DataFrameWriter
+    write = DataFrameWriter.parquet
+
+    def stopped(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        if path.rstrip("/").endswith(f"/{table}.parquet"):
+            os.remove(f"{path}/_SUCCESS")
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopped)
