@@ -3,7 +3,7 @@
 import pytest
 
 from craftmart import jobs
-from craftmart.plans import audit_sql, incremental_sql, report_sql, warehouse_sql
+from craftmart.plans import audit_sql, incremental_sql, repair_sql, report_sql, warehouse_sql
 from tests.conftest import duck_for
 from tests.util import assert_same, rows_sorted
 
@@ -59,6 +59,13 @@ CASES = [
     (jobs.merge_order_facts_four_key, warehouse_sql.MERGE_ORDER_FACTS_FOUR_KEY_SQL),
     (jobs.load_source, warehouse_sql.LOAD_SOURCE_SQL),
     (jobs.replay_load, warehouse_sql.REPLAY_LOAD_SQL),
+    (jobs.load_source_in_place, warehouse_sql.LOAD_SOURCE_IN_PLACE_SQL),
+    (jobs.near_match_customers, warehouse_sql.NEAR_MATCH_CUSTOMERS_SQL),
+    (jobs.overwritten_values, warehouse_sql.OVERWRITTEN_VALUES_SQL),
+    (jobs.repair_star, repair_sql.REPAIR_STAR_SQL),
+    (jobs.settle_order_versions, repair_sql.SETTLE_ORDER_VERSIONS_SQL),
+    (jobs.craftsman_report, report_sql.CRAFTSMAN_REPORT_SQL),
+    (jobs.customer_cohorts, report_sql.CUSTOMER_COHORTS_SQL),
 ]
 
 

@@ -89,3 +89,16 @@ def test_fee_rate_is_a_parameter(spark):
 def test_unknown_category_scope_is_rejected(spark):
     with pytest.raises(ValueError):
         report.customer_report(star_frames(spark, T1), category_scope="year")
+
+
+def test_presented_report_is_sorted_with_undated_months_last(spark):
+    star = star_frames(spark, T2)
+    undated = star["f_order"].where("order_id = 4").withColumn("order_id", F.lit(50).cast("long")).withColumn("order_created_date", F.lit(None).cast("date"))
+    star["f_order"] = star["f_order"].unionByName(undated)
+    rows = [(r["report_period"], r["customer_id"]) for r in report.order_report(report.customer_report(star)).collect()]
+    assert rows == [("2024-01", 1), ("2024-01", 2), ("2024-02", 1), ("2024-03", 1), ("2024-03", 3), (None, 2)]
+
+
+def test_cohorts_follow_customers_from_their_first_month(spark):
+    rows = [tuple(r)[:6] for r in report.customer_cohorts(star_frames(spark, T2)).orderBy("cohort", "report_period").collect()]
+    assert rows == [("2024-01", "2024-01", 0, 2, 2, 4), ("2024-01", "2024-02", 1, 2, 1, 2), ("2024-01", "2024-03", 2, 2, 1, 1), ("2024-03", "2024-03", 0, 1, 1, 1)]
