@@ -301,9 +301,9 @@ def merge_and_judge(sources: dict[str, DataFrame], star: dict[str, DataFrame], o
         [lambda e=e, d=d: stage_and_merge(e, sources[d[4]], star[d[0]], out, run_ts) for e, d in DIMENSIONS.items()])))
     rejected = [staged.where("reason is not null").select(F.lit(e).alias("entity"), "reason", F.to_json(F.struct(*DIMENSIONS[e][2])).alias("natural_key"))
                 for e, (staged, _) in done.items()]
-    tables.materialize(rejected[0].unionByName(rejected[1]).unionByName(rejected[2]), out.path("rejected_keys"))
     keys = {e: found for e, (_, found) in done.items()}
-    people = tables.materialize(source_people(sources["src_customers"], keys["customer"]), out.path("source_people"))
+    _, people = tables.materialize_all([(rejected[0].unionByName(rejected[1]).unionByName(rejected[2]), out.path("rejected_keys")),
+                                        (source_people(sources["src_customers"], keys["customer"]), out.path("source_people"))])
     judged = judged_orders(sources["src_craft_orders"], people, keys["craftsman"], keys["product"])
     return tables.materialize(judged, out.path("judged_orders")), judged_customers(sources["src_customers"], keys["customer"])
 
