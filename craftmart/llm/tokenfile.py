@@ -126,12 +126,14 @@ class Encoder:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
         cut = [t.split(" ") if not self.WIDE_GAP.search(t) else self.wide(t) for t in texts]
         starts = self.encode([words[0] for words in cut])
-        self.learn(set().union(*[words[1:] for words in cut]).difference(self.known))
-        return [start + b"".join(map(self.known.__getitem__, words[1:])) for start, words in zip(starts, cut)]
+        seen = set().union(*[words[1:] for words in cut])
+        self.learn(seen.difference(self.known))
+        encoded = [start + b"".join(map(self.known.__getitem__, words[1:])) for start, words in zip(starts, cut)]
+        if len(self.known) > CACHED_WORDS:  # most words are rare; the common ones are among those just seen
+            self.known = {word: self.known[word] for word in seen}
+        return encoded
 
     def wide(self, text: str) -> list[str]:
         """A text with wider gaps, cut only before a space that a word follows."""
@@ -210,4 +212,5 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_documents(files: DataFrame) -> DataFrame:
     """Each document in the token files: ``doc_id, start, n_tokens, ids_crc32``, with its end id."""
-    return files.select("path", "start").repartition("path").mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # With a stated number of partitions, the short list of paths is not merged into one task.
+    return files.select("path", "start").repartition(max(1, files.count()), "path").mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
