@@ -146,6 +146,32 @@ def test_mix_keeps_each_source_within_a_block(spark):
     assert mixing.in_mixed_order(rows).columns == rows.columns
 
 
+@pytest.mark.parametrize("weights, block_rows, bound", [({"a": 2, "b": 1}, 1, 1), ({"a": 0.7, "b": 0.123, "c": 0.1, "d": 0.09, "e": 0.05}, 10, 10)])
+def test_mix_does_not_drift(spark, weights, block_rows, bound):
+    names = "array(" + ", ".join(f"'{s}'" for s in weights) + ")"
+    rows = spark.range(90000).selectExpr("id as doc_id", f"{names}[id % {len(weights)}] as source")
+    sources = [r.source for r in mixing.mix(rows, weights=weights, block_rows=block_rows).orderBy("position").collect()]
+    total = sum(weights.values())
+    ended = len(sources) - sources[::-1].index("a")  # the heaviest source ends first
+    for name, weight in weights.items():
+        taken = np.cumsum(np.array(sources[:ended]) == name)
+        assert np.abs(taken - np.arange(1, ended + 1) * weight / total).max() < bound
+
+
+def test_mix_of_many_sources(spark):
+    rows = spark.range(30000).selectExpr("id as doc_id", "cast(id % 10000 as string) as source")
+    placed = mixing.mix(rows, block_rows=1).orderBy("position").collect()
+    assert [r.position for r in placed] == list(range(30000)) and {r.doc_id for r in placed} == set(range(30000))
+    assert all(len({r.source for r in placed[i: i + 10000]}) == 10000 for i in (0, 10000, 20000))
+
+
+def test_mixed_order_keeps_odd_rows(spark):
+    odd = [(None, "a", 1), (None, "a", 2), (None, None, 3), (5, "b", 4), (5, "b", 4), (5, "c", 5), (6, None, 6)]
+    rows = spark.createDataFrame(odd, "doc_id long, source string, position int")
+    got = mixing.in_mixed_order(rows)
+    assert got.columns == rows.columns and sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, odd))
+
+
 def test_encoded_rows_keep_their_place_in_the_mix(spark):
     rows = spark.range(300).selectExpr("nullif(id div 2, 7) as doc_id", "if(id % 100 < 80, 'a', 'b') as source", "concat('text ', id) as text")
     got = corpus_pipeline.encode(spark, rows, "").collect()
