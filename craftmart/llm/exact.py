@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from craftmart.llm import ordering
 from craftmart.sources import tables
 
 COUNTERS = 1000
@@ -58,22 +59,32 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Every row's group of equal texts: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when they match after white space is normalised; null counts as empty.  The
-    smallest id of a group stays.  Other columns of ``docs`` are ignored; an empty table gives no rows.
+    smallest id of a group stays; a null id comes after all others.  If the staying id is null or repeated, every
+    row of the group with it is marked ``kept``.  Other columns of ``docs`` are ignored; an empty table gives no rows.
     """
     rows = tables.reliable_checkpoint(docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest")))
     group = [F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
     winners = tables.reliable_checkpoint(
         rows.join(F.broadcast(frequent_digests(rows, k)), "digest", "left_semi").groupBy("digest").agg(*group))
     split = rows.join(F.broadcast(winners), "digest", "left")  # at most k rows
-    heavy = split.where(F.col("keep_id").isNotNull())
+    heavy = split.where(F.col("group_size").isNotNull())
     same = Window.partitionBy("digest")
-    rare = split.where(F.col("keep_id").isNull()).select("doc_id", "digest").select(
+    rare = split.where(F.col("group_size").isNull()).select("doc_id", "digest").select(
         "digest", "doc_id", F.min("doc_id").over(same).alias("keep_id"), F.count(F.lit(1)).over(same).alias("group_size"))
     return heavy.select(*rare.columns).unionByName(rare).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, columns unchanged."""
-    kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(kept, id_col, "left_semi")
+    """``docs`` with exactly one row of each group of equal texts, columns unchanged.
+
+    The smallest id stays, a null id only where the group has no other.  Of several rows with that id, a hash of
+    their contents decides.
+    """
+    def key(digest: Column, doc_id: Column) -> Column:
+        return F.concat_ws(" ", digest, doc_id.cast("string")).alias("key")  # a null id adds nothing
+
+    kept = duplicate_groups(docs, id_col, text_col).where("kept").select(key(F.col("text_sha256"), F.col("doc_id")))
+    # Wrapped, the columns cannot clash with those used here.
+    rows = docs.select(key(text_digest(F.col(text_col)), F.col(id_col)), F.struct("*").alias("record")).join(kept, "key", "left_semi")
+    return rows.groupBy("key").agg(F.min_by("record", ordering.contents(docs)).alias("record")).select("record.*")

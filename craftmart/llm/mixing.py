@@ -105,6 +105,5 @@ def in_mixed_order(docs: DataFrame, id_col: str = "doc_id", source_col: str = "s
     rows = docs.select(F.struct("*").alias("record"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))
     places = mix(docs, id_col, source_col, **options).groupBy(F.col("doc_id").alias("id"), F.col("source").alias("name")).agg(F.min("position").alias("position"))
     # Rows at the same place are told apart by their contents, so that many of them do not end in one task.
-    contents = F.xxhash64(*[F.col("record")[name] for name, kind in docs.dtypes if "map<" not in kind])
-    placed = rows.join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("source") == F.col("name"))).withColumn("contents", contents)
+    placed = rows.join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("source") == F.col("name"))).withColumn("contents", ordering.contents(docs))
     return placed.repartitionByRange("position", "contents").sortWithinPartitions("position", "contents").select("record.*")

@@ -209,6 +209,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILAR) -> DataFrame:
-    """``docs`` with only the smallest id of each class of near copies, columns unchanged."""
-    kept = near_duplicates(docs, id_col, text_col, least).where("doc_id = class_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(kept, id_col, "left_semi")
+    """``docs`` with exactly one row of each class of near copies, columns unchanged.
+
+    The smallest id stays, a null id only where the class has no other, and of several rows with that id any one.
+    """
+    # Ids may be null or repeated, so rows are told apart by a number that is written with them.
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.struct("*").alias("record"))
+    rows = tables.materialize(numbered, f"{tables.new_run_location(docs.sparkSession, 'near')}/rows.parquet")
+    classes = near_duplicates(rows.select("row", F.col("record")[text_col].alias("text")), "row", "text", least).select(F.col("doc_id").alias("row"), "class_id").join(rows.select("row", "id"), "row")
+    kept = classes.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("row")).select("row")
+    return rows.join(kept, "row", "left_semi").select("record.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from craftmart.sources import tables
@@ -12,6 +12,11 @@ from craftmart.sources import tables
 LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row's place in its partition here
 
 
+def contents(rows: DataFrame, record: str = "record") -> Column:
+    """A hash of each row of ``rows`` once its columns are in the struct ``record``; maps, which have no hash, are left out."""
+    return F.xxhash64(*[F.col(record)[name] for name, kind in rows.dtypes if "map<" not in kind])
+
+
 def with_places(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``rows`` laid out by (groups, order) with each row's partition ``_part`` and place ``_pos`` in it.
 

@@ -30,14 +30,22 @@ from craftmart.sources import tables
 MAGIC = b"EFTOKEN1"
 FILE_IDS = 1 << 24
 CACHED_WORDS = 1_000_000
+READ_ROWS = 4096
+NULL_ID = -(1 << 63)  # stands for a null id in a file
 
 
 class EliasFano:
-    """A non-decreasing sequence of 64-bit unsigned integers."""
+    """A non-decreasing sequence of 64-bit unsigned integers.
+
+    In memory, one running count for each 256 bits of the high part leads :meth:`select` to the right place.
+    """
+
+    BLOCK_BYTES = 32
 
     def __init__(self, n: int, low_bits: int, low: np.ndarray, high: np.ndarray):
         self.n, self.low_bits, self.low, self.high = n, low_bits, low, high
-        self.ones = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])
+        self.blocks = np.pad(high, (0, -len(high) % self.BLOCK_BYTES)).reshape(-1, self.BLOCK_BYTES)
+        self.ones = np.concatenate([[0], np.cumsum(np.bitwise_count(self.blocks).sum(axis=1, dtype=np.int64))])
 
     @classmethod
     def of(cls, values: np.ndarray) -> "EliasFano":
@@ -53,10 +61,10 @@ class EliasFano:
     def select(self, index: np.ndarray) -> np.ndarray:
         """The values at ``index``, each found through the running counts of set bits."""
         index = np.asarray(index, np.int64)
-        byte = np.searchsorted(self.ones, index, "right") - 1
-        inside = np.unpackbits(self.high[byte][:, None], axis=1, bitorder="little").cumsum(axis=1)
-        bit = (inside == (index - self.ones[byte] + 1)[:, None]).argmax(axis=1)
-        value = (byte * 8 + bit - index).astype(np.uint64) << np.uint64(self.low_bits)
+        block = np.searchsorted(self.ones, index, "right") - 1
+        inside = np.unpackbits(self.blocks[block], axis=1, bitorder="little").cumsum(axis=1, dtype=np.uint16)
+        bit = (inside == (index - self.ones[block] + 1)[:, None]).argmax(axis=1)
+        value = (block * 8 * self.BLOCK_BYTES + bit - index).astype(np.uint64) << np.uint64(self.low_bits)
         at = index[:, None] * self.low_bits + np.arange(self.low_bits)
         low = ((self.low[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(np.uint64) if self.low_bits else np.zeros((len(index), 0), np.uint64)
         return value + (low << np.arange(self.low_bits, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
@@ -79,8 +87,8 @@ def pack(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     return MAGIC + bytes([4 if wide else 2]) + b"".join(len(p).to_bytes(8, "little") + p for p in parts)
 
 
-def unpack(data: bytes) -> tuple[np.ndarray, EliasFano, np.ndarray]:
-    """Document ids, their ends in the id array, and the id array."""
+def unpack(data: bytes) -> tuple[int, EliasFano, EliasFano, np.ndarray]:
+    """The first document id, each one's distance from it, the documents' ends in the id array, and the id array."""
     if data[:8] != MAGIC:
         raise ValueError("not a token file")
     parts, at = [], 9
@@ -88,9 +96,7 @@ def unpack(data: bytes) -> tuple[np.ndarray, EliasFano, np.ndarray]:
         size = int.from_bytes(data[at: at + 8], "little")
         parts.append(memoryview(data)[at + 8: at + 8 + size])
         at += 8 + size
-    docs = EliasFano.from_bytes(parts[1][8:])
-    first = np.frombuffer(parts[1], "<i8", 1)[0]
-    return docs.select(np.arange(docs.n)).astype(np.int64) + first, EliasFano.from_bytes(parts[0]), np.frombuffer(parts[2], f"<u{data[8]}")
+    return int(np.frombuffer(parts[1], "<i8", 1)[0]), EliasFano.from_bytes(parts[1][8:]), EliasFano.from_bytes(parts[0]), np.frombuffer(parts[2], f"<u{data[8]}")
 
 
 class Encoder:
@@ -187,9 +193,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, location: str, end_id: int = 0
 
     Returns one row per file: ``path, first_doc, n_docs, n_tokens, start`` (ids in all files before it).
     ``tokenizer`` is a byte-level tokenizer file that every executor can read.  Each document's ids end
-    with ``end_id``; a null text counts as empty.  An empty table writes no file.
+    with ``end_id``; a null text counts as empty.  Documents with a null id come first and read back with one;
+    repeated ids are kept, side by side.  An empty table writes no file.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NULL_ID)).alias("doc_id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = tables.reliable_checkpoint(ordered.mapInArrow(
         lambda batches: _files(batches, tokenizer, location, end_id), "path string, first_doc long, n_docs long, n_tokens long"))
@@ -202,12 +209,15 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
             store, name = _store(path)
             with store.open_input_stream(name) as file:
-                docs, ends, ids = unpack(file.read())
-            stops = ends.select(np.arange(ends.n)).astype(np.int64)
-            starts = np.concatenate([[0], stops[:-1]]).astype(np.int64)
-            sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(starts.tolist(), stops.tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(starts + start), pa.array(stops - starts), pa.array(sums, pa.int64())],
-                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                first, distances, ends, ids = unpack(file.read())
+            last = 0
+            for i in range(0, ends.n, READ_ROWS):
+                index = np.arange(i, min(i + READ_ROWS, ends.n))
+                docs, stops = distances.select(index).astype(np.int64) + first, ends.select(index).astype(np.int64)
+                starts, last = np.concatenate([[last], stops[:-1]]), int(stops[-1])
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(starts.tolist(), stops.tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(docs, mask=docs == NULL_ID), pa.array(starts + start), pa.array(stops - starts), pa.array(sums, pa.int64())],
+                                                 names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
 def read_documents(files: DataFrame) -> DataFrame:

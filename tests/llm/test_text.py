@@ -165,6 +165,29 @@ def test_mix_of_many_sources(spark):
     assert all(len({r.source for r in placed[i: i + 10000]}) == 10000 for i in (0, 10000, 20000))
 
 
+# Made-up rows: ids that are null or repeated, repeated rows, and columns named like the library's own.
+ODD = [(None, "a b c d e f g", 1), (None, "a b c d e f g", 1), (None, "only here", 2), (None, None, 3), (4, "", 4), (5, "x y", 5), (5, "x y", 5),
+       (5, "other words", 6), (3, "a  b c d e f g", 7), (8, "long " * 30000, 8), (7, "long " * 30000, 9)]
+
+
+@pytest.mark.parametrize("drop", [exact.drop_duplicates, near.drop_near_duplicates])
+def test_odd_rows_lose_only_copies(spark, drop):
+    rows = spark.createDataFrame([(*r, "s", {"k": 1}) for r in ODD], "doc_id long, text string, row int, key string, record map<string,int>")
+    got = drop(rows)
+    assert got.columns == rows.columns and drop(rows.limit(0)).count() == 0
+    assert sorted(r.row for r in got.collect()) == [2, 4, 5, 6, 7, 9]
+
+
+def test_token_files_keep_odd_rows(spark):
+    rows = spark.createDataFrame(ODD, "doc_id long, text string, start int")
+    path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
+    got = tokenfile.read_documents(tokenfile.write_tokens(rows, path, tables.new_run_location(spark, "tokens"))).orderBy("start").collect()
+    assert [r.doc_id for r in got] == sorted((r[0] for r in ODD), key=lambda i: -1 if i is None else i)
+    assert [r.start for r in got] == [sum(r.n_tokens for r in got[:i]) for i in range(len(got))]
+    lengths = [len(ids) // 4 + 1 for ids in tokenfile.Encoder(path).encode([r[1] or "" for r in ODD])]
+    assert sorted(r.n_tokens for r in got) == sorted(lengths)
+
+
 def test_mixed_order_keeps_odd_rows(spark):
     odd = [(None, "a", 1), (None, "a", 2), (None, None, 3), (5, "b", 4), (5, "b", 4), (5, "c", 5), (6, None, 6)]
     rows = spark.createDataFrame(odd, "doc_id long, source string, position int")
@@ -187,7 +210,7 @@ def test_shards(docs, spark):
     assert abs({r.shard: r["count"] for r in many}[1] / 20000 - 0.75) < 0.02
 
 
-@pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [0, 1, 2, 3], [10, 10**6, 10**12]])
+@pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [0, 1, 2, 3], [10, 10**6, 10**12], list(range(0, 90000, 7)), [0] * 600 + [2**63 + 5]])
 def test_elias_fano(values):
     read = tokenfile.EliasFano.from_bytes(tokenfile.EliasFano.of(np.array(values, np.uint64)).to_bytes())
     assert read.select(np.arange(len(values))).tolist() == values
