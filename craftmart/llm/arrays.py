@@ -93,6 +93,16 @@ def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return total
 
 
+def joined_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all texts in a row, by word number, and each text's first word number (with the end as last).
+
+    The last few shingles of a text run on into the next one.
+    """
+    data, offsets = flat(texts)
+    starts, ends, first = word_spans(data, offsets)
+    return shingles(span_hashes(data, starts, ends)), first
+
+
 def shingle_lists(texts: pa.Array) -> Iterator[np.ndarray]:
     """The shingle hashes of each text, in order, with repeats."""
     data, offsets = flat(texts)

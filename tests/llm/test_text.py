@@ -125,6 +125,27 @@ def test_passages_with_a_changed_word(spark):
     assert len(want) > 400 and {r.doc_id for r in passages.shared_passages(rows).collect()} == want
 
 
+def test_changed_words_between_common_lines(spark):
+    # Made-up texts: all have both lines of 25 words, and each two share the ten words between them but for one.
+    draw, texts = np.random.default_rng(2), []
+    for i in range(200):
+        one = [f"own{i}-{k}" for k in range(10)]
+        other = list(one)
+        other[draw.integers(10)] = "changed"
+        texts += [" ".join([f"{side}{i}-{k}" for k in range(60)] + WORDS[:25] + words + WORDS[100:125] + [f"{side}end{i}-{k}" for k in range(60)])
+                  for side, words in (("a", one), ("b", other))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert len({r.doc_id for r in passages.shared_passages(rows).collect()}) >= 0.9 * len(texts)
+
+
+def test_passages_of_odd_rows(spark):
+    # Made-up texts: a long one, a copy without an id, and columns named like those used inside.
+    long = " ".join(f"long{k}" for k in range(30000))
+    rows = spark.createDataFrame([(1, long, 5), (2, f"before {long}", 6), (None, long, 7), (3, None, 8), (4, "", 9)], "doc_id long, text string, piece long")
+    assert sorted(tuple(r) for r in passages.shared_passages(rows).collect()) == [(1, 0, 29999, 2), (2, 1, 30000, 1)]
+    assert passages.shared_passages(rows.limit(0)).count() == 0
+
+
 def test_compact_windows_cover_every_stretch():
     items = arrays.mix(np.arange(60, dtype=np.uint64))
     left, at, right = passages.compact_windows(items, 7)
