@@ -218,12 +218,18 @@ def test_mixed_order_keeps_odd_rows(spark):
 
 def test_encoded_rows_keep_their_place_in_the_mix(spark):
     rows = spark.range(300).selectExpr("nullif(id div 2, 7) as doc_id", "if(id % 100 < 80, 'a', 'b') as source", "concat('text ', id) as text")
-    got = corpus_pipeline.encode(spark, rows, "").collect()
+    mixed = corpus_pipeline.mix_sources(spark, rows, "")
+    got = corpus_pipeline.encode(spark, mixed, "").collect()
     assert sorted(r.position for r in got) == list(range(300))
     want = {r.position: (r.doc_id, r.source) for r in mixing.mix(rows).collect()}
     assert {r.position: (r.doc_id, r.source) for r in got} == want
 
 
+def test_encoding_follows_the_mix_it_is_given(spark):
+    rows = spark.range(50).selectExpr("id as doc_id", "'a' as source", "concat('text ', id) as text", "49 - id as position")
+    assert {r.doc_id: r.position for r in corpus_pipeline.encode(spark, rows, "").collect()} == {i: 49 - i for i in range(50)}
+
+
 def test_shards(docs, spark):
     rows = shards.write_shards(docs, "doc_id", [1.0, 3.0], tables.new_run_location(spark, "shards")).collect()
     assert len(rows) == len(ROWS) and {r.record.shard for r in rows} == {"s"}
