@@ -203,6 +203,14 @@ def test_key_lookups_can_be_split(spark, scratch):
     assert len(below) == 6 and all(line.startswith("Exchange hashpartitioning") for line in below)
 
 
+def test_lookups_leave_the_details_of_orders_behind(spark, scratch):
+    out = tables.Warehouse(f"{scratch}/out")
+    judged, _ = warehouse.merge_and_judge(sources(spark, [order_row(), order_row(), order_row(src_id=99)]), base_star(spark), out, RUN)
+    assert not {"craftsman_address", "product_description", "product_type"} & set(judged.columns)
+    found = warehouse.rejected_orders(spark, judged, out).collect()
+    assert [(r.src_customer_id, r.product_description, r.unknown_customer) for r in found] == [(99, "Blue bowl", True)]
+
+
 def test_an_id_that_names_two_people_is_staged_under_the_smaller(spark, scratch):
     other = ("Bea", "Street 2", D(1981, 1, 1), "bea@example.com")
     src = sources(spark, [order_row()], [(10, *CUSTOMER), (10, *other)])
