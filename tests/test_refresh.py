@@ -144,6 +144,21 @@ def test_a_heavy_touched_customer_is_split(spark, scratch):
     assert re.search(r"SortMergeJoin\(skew=true\) \[customer_id\S+ \[customer_id\S+ LeftSemi", plan)
 
 
+def test_report_rows_bring_their_ids_from_the_mart(spark):
+    mart = spark.createDataFrame([(7, 1, "2024-01"), (8, 2, "2024-01")], "id long, customer_id long, report_period string")
+    raw = incremental.report_for_customers(star_frames(spark, T2), spark.createDataFrame([(1,)], "customer_id long"), mart=mart)
+    rows = report.finalize_report(raw, keep=["id"]).collect()
+    assert {r["report_period"]: r["id"] for r in rows} == {"2024-01": 7, "2024-02": None, "2024-03": None}
+
+
+def test_a_first_build_joins_the_facts_once(spark, scratch, monkeypatch):
+    star = write_star(spark, f"{scratch}/star", star_frames(spark, T1))
+    reads, write = [], tables.materialize
+    monkeypatch.setattr(tables, "materialize", lambda df, location: reads.append(any("f_order" in f for f in df.inputFiles())) or write(df, location))
+    incremental.first_mart_build(spark, star, tables.Warehouse(f"{scratch}/mart"))
+    assert sum(reads) == 1 and not reads[1]
+
+
 def test_a_refresh_stopped_while_writing_the_mart_completes(spark, scratch, monkeypatch):
     _, star2, first = _built(spark, scratch)
     args = (star2, first.path("customer_report_datamart"), first.path("load_log"))
