@@ -73,22 +73,42 @@ DELTA_COLUMNS = [
 ]
 
 
-def delta_lines(star: dict[str, DataFrame], mark: dt.datetime) -> DataFrame:
-    """Order lines whose fact, customer, craftsman or product was stamped after the mark."""
+def changed_ids(star: dict[str, DataFrame], mark: dt.datetime) -> dict[str, DataFrame]:
+    """The ids of each dimension's rows stamped after the mark, by id column."""
     m = C.stamp_literal(mark)
-    changed = {}
-    for table, id_col in (("d_customer", "customer_id"), ("d_craftsman", "craftsman_id"), ("d_product", "product_id")):
-        changed[id_col] = star[table].where(F.col("load_dttm") > m).select(id_col, F.lit(True).alias(f"_chg_{id_col}"))
+    return {id_col: star[table].where(F.col("load_dttm") > m).select(id_col)
+            for table, id_col in (("d_customer", "customer_id"), ("d_craftsman", "craftsman_id"), ("d_product", "product_id"))}
+
+
+def delta_lines(star: dict[str, DataFrame], mark: dt.datetime, changed: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Order lines whose fact, customer, craftsman or product was stamped after the mark.
+
+    ``changed`` defaults to the :func:`changed_ids`.
+    """
+    m = C.stamp_literal(mark)
+    changed = changed or changed_ids(star, mark)
     fact = star["f_order"]
     flagged = fact
     for id_col, rows in changed.items():
-        flagged = flagged.join(rows, id_col, "left")
+        flagged = flagged.join(rows.withColumn(f"_chg_{id_col}", F.lit(True)), id_col, "left")
     candidates = flagged.where(C.after(F.col("load_dttm"), m) | F.coalesce(
         *[F.col(f"_chg_{c}") for c in changed], F.lit(False))).select(*fact.columns)
     lines = report.measure_lines({**star, "f_order": candidates}).join(report.customer_attributes(star), "customer_id")
     return lines.select(*[F.col("days").alias(c) if c == "diff_order_date" else F.col(c) for c in DELTA_COLUMNS])
 
 
+def write_delta(star: dict[str, DataFrame], mark: dt.datetime, location: str) -> DataFrame:
+    """Write the :func:`delta_lines`.
+
+    The changed ids are written first, so that Spark knows their size: while they are few, no fact is
+    shuffled to find those that point at them.
+    """
+    scratch = tables.new_run_location(star["f_order"].sparkSession, "changed")
+    changed = changed_ids(star, mark)
+    written = tables.materialize_all([(rows, f"{scratch}/{id_col}.parquet") for id_col, rows in changed.items()])
+    return tables.materialize(delta_lines(star, mark, dict(zip(changed, written))), location)
+
+
 def max_load_stamps(delta: DataFrame) -> DataFrame:
     """Exactly one row: the newest stamp of each kind among the delta lines (NULL when none)."""
     return delta.agg(
@@ -153,8 +173,9 @@ def flag_existing(delta: DataFrame, mart: DataFrame) -> DataFrame:
 
 
 def _written_keys(customers: DataFrame) -> DataFrame:
-    """The distinct customer ids, computed once."""
-    return tables.reliable_checkpoint(customers.select("customer_id").distinct())
+    """The distinct customer ids, written as a table, so that Spark knows their size before it joins facts to them."""
+    return tables.materialize(customers.select("customer_id").distinct(),
+                              f"{tables.new_run_location(customers.sparkSession, 'customers')}/customers.parquet")
 
 
 def restrict_to_keys(star: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
@@ -169,16 +190,20 @@ def written_lines(lines: DataFrame) -> DataFrame:
     return tables.materialize(needed, f"{tables.new_run_location(lines.sparkSession, 'lines')}/lines.parquet")
 
 
-def report_for_customers(star: dict[str, DataFrame], customers: DataFrame, **options) -> DataFrame:
+def report_for_customers(star: dict[str, DataFrame], customers: DataFrame, write_lines: bool = False, **options) -> DataFrame:
     """The unrounded report of some customers over their full history.
 
     The ids filter the facts before any other join.  Their number does not
     change the plan: adaptive execution broadcasts them while they are small,
-    and otherwise shuffles both sides and splits heavy customers.  ``options``
-    are those of :func:`report.report_raw`.
+    and otherwise shuffles both sides and splits heavy customers.  With
+    ``write_lines``, the customers' lines are joined once and written, instead
+    of once for the favourites and once for the measures.  ``options`` are those
+    of :func:`report.report_raw`.
     """
     keys_ = _written_keys(customers)
-    lines = report.measure_lines(star, customers=keys_)
+    lines = report.measure_lines(star, customers=keys_, spread=not write_lines)
+    if write_lines:
+        lines = written_lines(lines)
     attrs = report.customer_attributes(star).join(keys_, "customer_id", "left_semi")
     return report.report_raw(star, lines=lines, customers=attrs, **options)
 
@@ -230,7 +255,7 @@ def report_new_customers(star: dict[str, DataFrame], delta: DataFrame, mart: Dat
 
 def report_existing_customers(star: dict[str, DataFrame], delta: DataFrame, mart: DataFrame) -> DataFrame:
     """Recomputed mart rows for affected customers already in the mart, every month."""
-    raw = report_for_customers(star, affected_customers(delta, mart))
+    raw = report_for_customers(star, affected_customers(delta, mart), write_lines=True)
     return report.finalize_report(mart_valid(raw))
 
 

@@ -34,7 +34,7 @@ LINE_COLUMNS = [*KEY, "craftsman_id", "product_price", "product_type", "days", "
                 "order_load_dttm", "craftsman_load_dttm", "products_load_dttm"]
 
 
-def _facts(star: dict[str, DataFrame], customers: DataFrame | None = None) -> DataFrame:
+def _facts(star: dict[str, DataFrame], customers: DataFrame | None = None, spread: bool = True) -> DataFrame:
     fact = star["f_order"].select(
         "order_id", "customer_id", "craftsman_id", "product_id",
         "order_created_date", "order_completion_date", "order_status",
@@ -43,18 +43,20 @@ def _facts(star: dict[str, DataFrame], customers: DataFrame | None = None) -> Da
     if customers is not None:
         # The second key undoes the grouping by customer that a shuffled semi join leaves.  It lets adaptive
         # execution split a heavy customer in that join, and keeps the later aggregation partial on the map side.
-        fact = fact.join(customers, "customer_id", "left_semi").repartition("order_id")
+        fact = fact.join(customers, "customer_id", "left_semi")
+        fact = fact.repartition("order_id") if spread else fact
     return fact
 
 
-def measure_lines(star: dict[str, DataFrame], customers: DataFrame | None = None) -> DataFrame:
+def measure_lines(star: dict[str, DataFrame], customers: DataFrame | None = None, spread: bool = True) -> DataFrame:
     """Order lines without customer attributes: facts with product price and type,
     restricted to facts whose craftsman exists, plus days, period and stamps.
 
     ``customers`` optionally limits the facts to some distinct customer ids (a
-    semi join, applied before any other join).
+    semi join, applied before any other join).  ``spread`` then deals the facts out
+    by order; lines that are written before they are aggregated do not need it.
     """
-    fact = _facts(star, customers)
+    fact = _facts(star, customers, spread)
     products = star["d_product"].select(
         "product_id", "product_price", "product_type", F.col("load_dttm").alias("products_load_dttm"))
     craftsmen = star["d_craftsman"].select("craftsman_id", F.col("load_dttm").alias("craftsman_load_dttm"))

@@ -217,3 +217,38 @@ def test_a_mark_is_read_as_precisely_as_it_was_logged(spark):
     log = spark.createDataFrame([(1, stamp)], "id int, load_dttm timestamp_ntz")
     assert incremental.latest_mark(log) == stamp
     assert incremental.latest_mark(log.limit(0)) == incremental.FLOOR
+
+
+def test_few_changed_ids_are_found_without_shuffling_facts(spark, scratch, monkeypatch):
+    # Made-up customers with an old stamp; only the few of the small star were stamped after the mark.
+    star = star_frames(spark, T1)
+    old = star["d_customer"].where("customer_id = 1")
+    many = spark.range(100, 20_000).select(F.col("id").alias("customer_id")).crossJoin(F.broadcast(old.drop("customer_id")))
+    many = many.withColumn("load_dttm", C.stamp_literal(T1 - dt.timedelta(days=1)))
+    star["d_customer"] = star["d_customer"].unionByName(many.withColumn("customer_address", F.sha2(F.col("customer_id").cast("string"), 256)))
+    star = tables.read_star(spark, write_star(spark, f"{scratch}/star", star))
+    plans = []
+    delta_lines = incremental.delta_lines
+
+    def seen(*args):
+        flagged = delta_lines(*args)
+        plans.append(flagged._jdf.queryExecution().sparkPlan().toString())
+        return flagged
+
+    monkeypatch.setattr(incremental, "delta_lines", seen)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        written = incremental.write_delta(star, T1 - dt.timedelta(microseconds=1), f"{scratch}/delta.parquet")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert written.count() == delta_lines(star, T1 - dt.timedelta(microseconds=1)).count()
+    assert len(re.findall(r"BroadcastHashJoin \[\w+_id#\d+L?\], \[\w+_id#\d+L?\], LeftOuter", plans[0])) == 3
+
+
+def test_lines_of_touched_customers_are_joined_once(spark, scratch):
+    star = tables.read_star(spark, write_star(spark, f"{scratch}/star", star_frames(spark, T2)))
+    touched = spark.createDataFrame([(1,), (3,)], "customer_id long")
+    raw = incremental.report_for_customers(star, touched, write_lines=True)
+    assert not [f for f in raw.inputFiles() if "/f_order.parquet/" in f]
+    assert rows_sorted(raw) == rows_sorted(incremental.report_for_customers(star, touched))
