@@ -249,7 +249,7 @@ def quarantine_violations(raw: DataFrame, out: tables.Warehouse) -> DataFrame:
 
 def report_new_customers(star: dict[str, DataFrame], delta: DataFrame, mart: DataFrame) -> DataFrame:
     """Mart rows for changed customers not yet in the mart, from their full history."""
-    raw = report_for_customers(star, new_customers(delta, mart))
+    raw = report_for_customers(star, new_customers(delta, mart), write_lines=True)
     return report.finalize_report(mart_valid(raw))
 
 
