@@ -363,11 +363,11 @@ def refresh_mart(spark: SparkSession, star_wh: tables.Warehouse, mart_location:
     star = tables.read_star(spark, star_wh)
     log = tables.read_log(spark, log_location)
     mark = mark_value(log) if dated_mark else latest_mark(log)
-    delta = tables.materialize(delta_lines(star, mark), out.path("delta"))
+    delta = write_delta(star, mark, out.path("delta"))
     if not (tables.is_complete(spark, out.path(MART_TABLE)) and tables.is_complete(spark, out.path("quarantine"))):
         mart = spark.read.parquet(mart_location)
         touched = touched_customers(delta)
-        raw = write_checked(report_for_customers(star, touched, category_scope=category_scope, mart=mart),
+        raw = write_checked(report_for_customers(star, touched, write_lines=True, category_scope=category_scope, mart=mart),
                             f"{tables.new_run_location(spark, 'report')}/report.parquet")
         changes = report.finalize_report(mart_valid(raw), keep=["id"])
         tables.materialize_all([(replace_customers(mart, changes, touched), out.path(MART_TABLE)),
