@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from craftmart.plans import incremental, report
+from craftmart.plans import incremental, report, warehouse
 from craftmart.sources import tables
 
 
@@ -28,3 +28,11 @@ def test_delta_filters_reach_the_dimension_scans(spark, data_dir):
     df = incremental.delta_lines(star, dt.datetime(2024, 6, 15))
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(load_dttm), GreaterThan(load_dttm," in text
+
+
+def test_a_preview_judges_the_source_orders_once(spark, data_dir):
+    wh = tables.Warehouse(str(data_dir / "sf0.01"))
+    df = warehouse.load_preview(tables.read_sources(spark, wh), tables.read_star(spark, wh))
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    whole_orders = [line for line in lines if "Aggregate [" in line and "order_created_date#" in line and "craftsman_address#" in line]
+    assert len(whole_orders) == 1
