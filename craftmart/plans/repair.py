@@ -23,8 +23,13 @@ ORDER_KEY = ["product_id", "craftsman_id", "customer_id", "order_created_date"]
 
 
 def replaced_ids(rows: DataFrame, id_col: str, key: Sequence[str]) -> DataFrame:
-    """``removed_id, kept_id`` for rows equal on ``key`` (NULL equal to NULL): all but the smallest id go."""
-    repeated = rows.groupBy(*key).agg(F.min(id_col).alias("kept_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1").alias("g")
+    """``removed_id, kept_id`` for rows equal on ``key`` (NULL equal to NULL): all but the smallest id go.
+
+    The repeated keys are written first, so that Spark knows their size: while they are few, the rows are not
+    shuffled again to find those that have them.
+    """
+    repeated = rows.groupBy(*key).agg(F.min(id_col).alias("kept_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    repeated = tables.materialize(repeated, f"{tables.new_run_location(rows.sparkSession, 'repeated')}/{id_col}.parquet").alias("g")
     same = [F.col(f"r.{c}").eqNullSafe(F.col(f"g.{c}")) for c in key]
     return (rows.alias("r").join(repeated, same).where(F.col(f"r.{id_col}") != F.col("kept_id"))
             .select(F.col(f"r.{id_col}").alias("removed_id"), "kept_id"))

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from craftmart.plans import incremental, report, warehouse
+from craftmart import schemas
+from craftmart.plans import incremental, repair, report, warehouse
 from craftmart.sources import tables
 
 
@@ -36,3 +37,9 @@ def test_a_preview_judges_the_source_orders_once(spark, data_dir):
     lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
     whole_orders = [line for line in lines if "Aggregate [" in line and "order_created_date#" in line and "craftsman_address#" in line]
     assert len(whole_orders) == 1
+
+
+def test_few_repeated_keys_are_found_without_another_shuffle_of_the_rows(spark, data_dir):
+    fact = tables.read_star(spark, tables.Warehouse(str(data_dir / "sf0.01")))["f_order"]
+    text = plan_text(repair.replaced_ids(fact, "order_id", schemas.FACT_BUSINESS_KEY))
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
