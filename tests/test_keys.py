@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from craftmart.operators.keys import dense_rank_ids
+from craftmart.operators.keys import dense_rank_ids, id_set, in_id_set
 
 # Made-up names, including accents, Cyrillic, case and space variants, and NULLs.
 NAMES = ["anna", "Anna", " anna", "Ånna", "Юлия", "zoe", None, "bob", "Bob ", "émile", "", "Ω"]
@@ -34,3 +34,11 @@ def test_many_rows_across_partitions(spark):
                                   F.lit(1).alias("n")).repartition(7)
     got = {(r["name"], r["n"]): r["id"] for r in dense_rank_ids(df, "id", ["name", "n"], 0).collect()}
     assert got == brute(df, 0)
+
+
+def test_an_id_set_tells_its_ids_from_all_others(spark):
+    some = [-65, -1, 0, 1, 63, 64, 2**40, 2**63 - 1]
+    ids = id_set(spark.createDataFrame([(i,) for i in [*some, *some, None]], "id long"), "id")
+    rows = spark.createDataFrame([(i,) for i in [*some, -64, -2, 2, 62, 65, 2**40 + 1, None]], "id long")
+    assert sorted(r.id for r in in_id_set(rows, "id", ids).collect()) == some
+    assert {r.id for r in in_id_set(rows, "id", ids, found=False).collect()} == {-64, -2, 2, 62, 65, 2**40 + 1, None}

@@ -242,6 +242,32 @@ def test_a_load_stopped_while_writing_facts_completes(spark, scratch, monkeypatc
     assert spark.read.parquet(res.quarantine).count() == 1
 
 
+def test_a_written_merge_joins_only_facts_of_customers_in_the_batch(spark, scratch, monkeypatch):
+    from craftmart.operators import merge
+    columns = "order_id long, product_id long, craftsman_id long, customer_id long, order_created_date date, order_completion_date date, order_status string, load_dttm timestamp_ntz"
+    day = D(2024, 6, 1)
+    # Fact 3 already has the new stamp, and customer 9 has no order in the batch.
+    fact = spark.createDataFrame([(1, 1, 1, 1, day, None, "created", T0), (2, 1, 1, 1, day, None, None, T0), (3, 2, 1, 2, day, None, "done", RUN),
+                                  (4, 1, 1, 9, day, None, "created", T0)], columns)
+    staged = spark.createDataFrame([(1, 1, 1, day, None, None), (2, 1, 1, day, None, "done"), (2, 1, 2, day, None, "created")],
+                                   ", ".join(columns.split(", ")[1:-1]))
+    joined, in_id_set = [], merge.in_id_set
+
+    def seen(*args, **options):
+        rows = in_id_set(*args, **options)
+        joined.extend(r.order_id for r in rows.collect() if options.get("found", True))
+        return rows
+
+    monkeypatch.setattr(merge, "in_id_set", seen)
+    for merge_facts, want in ((warehouse.merge_order_facts, [(1, "created", T0), (2, None, RUN), (3, "done", RUN), (4, "created", T0), (5, "done", RUN), (6, "created", RUN)]),
+                              (warehouse.merge_order_facts_four_key, [(1, None, RUN), (2, None, RUN), (3, "created", RUN), (4, "created", T0), (5, "done", RUN)])):
+        joined.clear()
+        written = merge_facts(fact, staged, RUN, f"{scratch}/{merge_facts.__name__}.parquet")
+        assert sorted(joined) == [1, 2, 3]
+        assert [(r.order_id, r.order_status, r.load_dttm) for r in written.orderBy("order_id").collect()] == want
+        assert sorted(map(str, written.collect())) == sorted(map(str, merge_facts(fact, staged, RUN).collect()))
+
+
 def test_a_load_in_place_updates_the_fact_of_a_changed_order(spark, scratch):
     src = sources(spark, [order_row(completed=D(2024, 6, 5), status="done"), order_row(status="delivery"), order_row(created=D(2024, 6, 9))])
     for name, star, run in (("one", base_star(spark), RUN), ("two", None, RUN)):

@@ -61,6 +61,18 @@ def test_materialize_redoes_only_its_own_unfinished_table(spark, scratch, monkey
     assert sum(name.startswith("_own.parquet.unfinished") for name in os.listdir(scratch)) == 1
 
 
+def test_a_table_written_in_two_steps_commits_after_the_second(spark, scratch):
+    location, complete = f"{scratch}/t.parquet", []
+
+    def more(written):
+        complete.append(tables.is_complete(spark, location))
+        return written.select(F.col("a") + 1)
+
+    got = tables.materialize_with_more(spark.createDataFrame([(1,), (5,)], "a int"), lambda w: more(w).toDF("a"), location)
+    assert sorted(r.a for r in got.collect()) == [1, 2, 5, 6]
+    assert complete == [False] and tables.is_complete(spark, location)
+
+
 def test_a_large_group_is_numbered_by_several_tasks(spark):
     rows = spark.range(20_000).select(F.when(F.col("id") < 19_000, 1).otherwise(F.col("id")).alias("g"), (F.col("id") * 7919 % 20_000).alias("v"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

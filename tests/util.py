@@ -46,7 +46,8 @@ def stop_while_writing(monkeypatch, table):
     def stopped(self, path, *args, **kwargs):
         write(self, path, *args, **kwargs)
         if path.rstrip("/").endswith(f"/{table}.parquet"):
-            os.remove(f"{path}/_SUCCESS")
+            if os.path.exists(f"{path}/_SUCCESS"):  # a table written in two steps has none after the first
+                os.remove(f"{path}/_SUCCESS")
             raise RuntimeError("stopped")
 
     monkeypatch.setattr(DataFrameWriter, "parquet", stopped)
