@@ -246,6 +246,23 @@ def test_few_changed_ids_are_found_without_shuffling_facts(spark, scratch, monke
     assert len(re.findall(r"BroadcastHashJoin \[\w+_id#\d+L?\], \[\w+_id#\d+L?\], LeftOuter", plans[0])) == 3
 
 
+def test_many_changed_ids_are_found_without_shuffling_facts(spark, scratch):
+    # Made-up customers, all stamped after the mark; a list of their ids would not fit the limit.
+    star = star_frames(spark, T1)
+    one = star["d_customer"].where("customer_id = 1").drop("customer_id")
+    star["d_customer"] = spark.range(1, 20_000).select(F.col("id").alias("customer_id")).crossJoin(F.broadcast(one))
+    star = tables.read_star(spark, write_star(spark, f"{scratch}/star", star))
+    mark = T1 - dt.timedelta(microseconds=1)
+    changed = {c: tables.materialize(ids, f"{scratch}/{c}.parquet") for c, ids in incremental.changed_ids(star, mark).items()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        plan = incremental.delta_lines(star, mark, changed)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"BroadcastHashJoin \[\w+_id#\d+L?\], \[\w+_id#\d+L?\], LeftOuter", plan)) == 3
+
+
 def test_lines_of_touched_customers_are_joined_once(spark, scratch):
     star = tables.read_star(spark, write_star(spark, f"{scratch}/star", star_frames(spark, T2)))
     touched = spark.createDataFrame([(1,), (3,)], "customer_id long")
