@@ -261,7 +261,7 @@ def report_existing_customers(star: dict[str, DataFrame], delta: DataFrame, mart
 def apply_mart_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert on (customer_id, report_period): changed rows keep their ids, new rows get new ones."""
     return merge.upsert_rows(mart.select(*schemas.MART_COLUMNS), changes.select(*schemas.REPORT_COLUMNS),
-                             schemas.MART_KEY, "id")
+                             schemas.MART_KEY, "id", within="customer_id")
 
 
 def write_mart_changes(mart: DataFrame, changes: DataFrame, out: tables.Warehouse) -> DataFrame:
@@ -278,7 +278,7 @@ def update_mart_rows(mart: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite known customer-months with recomputed values; never insert."""
     cols = [c for c in schemas.REPORT_COLUMNS if c not in schemas.MART_KEY]
     return merge.update_from(mart.select(*schemas.MART_COLUMNS), changes.select(*schemas.REPORT_COLUMNS),
-                             schemas.MART_KEY, cols)
+                             schemas.MART_KEY, cols, within="customer_id")
 
 
 def append_mart_rows(mart: DataFrame, rows: DataFrame) -> DataFrame:

@@ -263,6 +263,28 @@ def test_many_changed_ids_are_found_without_shuffling_facts(spark, scratch):
     assert len(re.findall(r"BroadcastHashJoin \[\w+_id#\d+L?\], \[\w+_id#\d+L?\], LeftOuter", plan)) == 3
 
 
+def test_mart_rows_of_unchanged_customers_are_not_joined(spark, scratch, monkeypatch):
+    from craftmart.operators import merge
+    _, _, first = _built(spark, scratch)
+    mart = spark.read.parquet(first.path("customer_report_datamart"))
+    one = mart.agg(F.min("customer_id")).first()[0]
+    changes = mart.where(F.col("customer_id") == one).withColumn("count_order", F.lit(99).cast("long"))
+    joined, in_id_set = set(), merge.in_id_set
+
+    def seen(*args, **options):
+        rows = in_id_set(*args, **options)
+        joined.update(r.customer_id for r in rows.collect() if options.get("found", True))
+        return rows
+
+    monkeypatch.setattr(merge, "in_id_set", seen)
+    want = rows_sorted(mart.withColumn("count_order", F.when(F.col("customer_id") == one, 99).otherwise(F.col("count_order"))))
+    assert mart.select("customer_id").distinct().count() > 1
+    for change in (incremental.apply_mart_changes, incremental.update_mart_rows):
+        joined.clear()
+        assert rows_sorted(change(mart, changes)) == want
+        assert joined == {one}
+
+
 def test_lines_of_touched_customers_are_joined_once(spark, scratch):
     star = tables.read_star(spark, write_star(spark, f"{scratch}/star", star_frames(spark, T2)))
     touched = spark.createDataFrame([(1,), (3,)], "customer_id long")
